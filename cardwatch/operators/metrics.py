@@ -142,19 +142,30 @@ def exact_roc_auc(df: DataFrame, actual: Column, score: Column) -> DataFrame:
     )
 
 
-def binned_roc_auc(df: DataFrame, actual: Column, score: Column, bins: int = 1000) -> DataFrame:
-    """One row ``roc_auc`` from Spark ML's binned curve; null if a class is absent."""
-    from pyspark.ml.evaluation import BinaryClassificationEvaluator
-
-    data = df.select(actual.cast("double").alias("_label"), score.cast("double").alias("_score"))
-    spark = df.sparkSession
-    r = data.agg(F.count_if(F.col("_label") == 1).alias("p"), F.count_if(F.col("_label") == 0).alias("n")).first()
-    if not r["p"] or not r["n"]:
-        return spark.createDataFrame([(None,)], "roc_auc double")
-    auc = BinaryClassificationEvaluator(
-        rawPredictionCol="_score", labelCol="_label", metricName="areaUnderROC", numBins=bins
-    ).evaluate(data)
-    return spark.createDataFrame([(float(auc),)], "roc_auc double")
+def binned_roc_auc(df: DataFrame, actual: Column, score: Column, bins: int = 1 << 16) -> DataFrame:
+    """One row ``roc_auc`` with scores cut into ``bins`` equal-width bins.
+
+    Scores within a bin count as tied, so the error is at most half the
+    share of (fraud, legit) pairs that share a bin.  The only shuffle carries
+    one partial count per bin and task; the running total runs over at most
+    ``bins`` rows.  Null when a class is absent; the same input always gives
+    the same value.
+    """
+    b = F.floor(F.least(F.greatest(score, F.lit(0.0)), F.lit(1.0)) * F.lit(bins)).cast("long")
+    per_bin = df.select(actual.alias("_y"), b.alias("_b")).groupBy("_b").agg(
+        F.count_if(F.col("_y")).alias("_pos"), F.count_if(~F.col("_y")).alias("_neg")
+    )
+    w = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    totals = per_bin.withColumn("_below", F.coalesce(F.sum("_neg").over(w), F.lit(0))).agg(
+        F.sum("_pos").alias("P"),
+        F.sum("_neg").alias("N"),
+        F.sum(F.col("_pos") * (F.col("_below") + F.col("_neg") / F.lit(2.0))).alias("_u"),
+    )
+    return totals.select(
+        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("_u") / (F.col("P") * F.col("N")))
+        .cast("double")
+        .alias("roc_auc")
+    )
 
 
 def log_loss(df: DataFrame, actual: Column, score: Column, eps: float = LOG_LOSS_EPS) -> DataFrame:
