@@ -23,7 +23,7 @@ from cardwatch.operators.scaling import fit_scaler, load_scaler, save_scaler, sc
 from cardwatch.operators.smote import smote
 from cardwatch.operators.validation import split_valid, validate_card_txns
 from cardwatch.operators.features import feature_array
-from cardwatch.schema import FEATURES, LABEL, SEED
+from cardwatch.schema import FEATURES, LABEL, RAW_COLUMNS, SEED
 from cardwatch.sources.store import ensure_checkpoint_dir, new_folder
 from cardwatch.sources.tables import read_card_txns, table_path
 
@@ -130,6 +130,7 @@ class Prepared:
     stats: dict
     train: DataFrame
     test: DataFrame
+    test_raw: DataFrame
 
 
 def prepare(spark: SparkSession, tables_dir: str, seed: int = SEED) -> Prepared:
@@ -149,7 +150,8 @@ def prepare(spark: SparkSession, tables_dir: str, seed: int = SEED) -> Prepared:
         split=split,
         stats=stats,
         train=scaled.filter(F.col("split") == "train").select(*keep),
-        test=scaled.filter(F.col("split") == "test").select(*keep, "Amount", "Time"),
+        test=scaled.filter(F.col("split") == "test").select(*keep),
+        test_raw=split.filter(F.col("split") == "test").select("row_id", *RAW_COLUMNS),
     )
 
 
