@@ -80,7 +80,7 @@ class TreeEnsemble:
                 F.col("nodeData.leftChild").alias("left"),
                 F.col("nodeData.rightChild").alias("right"),
                 F.col("nodeData.split.featureIndex").alias("feature"),
-                F.element_at("nodeData.split.leftCategoriesOrThreshold", 1).alias("threshold"),
+                F.try_element_at("nodeData.split.leftCategoriesOrThreshold", F.lit(1)).alias("threshold"),
             )
             .toPandas()
         )

@@ -42,10 +42,9 @@ def classifier(params: dict = TRAINING_PARAMS, label: str = "_label", weight: st
         maxDepth=int(params["max_depth"]),
         stepSize=float(params["learning_rate"]),
         seed=int(params["random_state"]),
-        rawPredictionCol="_raw",
-        probabilityCol="_probability",
         predictionCol="_prediction",
     )
+    gbt.setRawPredictionCol("_raw").setProbabilityCol("_probability")
     if weight is not None:
         gbt.setWeightCol(weight)
     return gbt

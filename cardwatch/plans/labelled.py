@@ -188,3 +188,90 @@ def oversampled(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataF
 def balanced_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training rows per class after rebalancing."""
     return class_distribution(oversampled(spark, tables_dir))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) that
+# states what the jobs above return; tests compare the jobs with it.
+
+def _finite(x: str) -> str:
+    # Tested on the text form: a Parquet scan may fold isfinite() from column statistics.
+    return f"({x} IS NOT NULL AND lower(CAST({x} AS VARCHAR)) NOT LIKE '%nan' AND lower(CAST({x} AS VARCHAR)) NOT LIKE '%inf%')"
+
+
+_STATS_SQL = f"""
+SELECT avg(Amount) FILTER (WHERE {_finite("Amount")}) AS am,
+       coalesce(nullif(stddev_pop(Amount) FILTER (WHERE {_finite("Amount")}), 0), 1.0) AS asd,
+       avg("Time") FILTER (WHERE {_finite('"Time"')}) AS tm,
+       coalesce(nullif(stddev_pop("Time") FILTER (WHERE {_finite('"Time"')}), 0), 1.0) AS tsd
+FROM card_txns
+"""
+
+DATASET_PROFILE_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS rows, CAST(31 AS INTEGER) AS columns,
+       CAST(count(*) FILTER (WHERE Class = 1) AS BIGINT) AS frauds,
+       100.0 * count(*) FILTER (WHERE Class = 1) / nullif(count(Class), 0) AS fraud_pct
+FROM card_txns
+"""
+
+CLASS_DISTRIBUTION_SQL = """
+SELECT Class, CAST(count(*) AS BIGINT) AS rows FROM card_txns GROUP BY Class
+"""
+
+SCALER_FIT_SQL = f"""
+WITH s AS ({_STATS_SQL})
+SELECT 'Amount' AS "column", am AS mean, asd AS scale FROM s
+UNION ALL
+SELECT 'Time' AS "column", tm AS mean, tsd AS scale FROM s
+"""
+
+STANDARDIZE_FEATURES_SQL = f"""
+WITH s AS ({_STATS_SQL})
+SELECT row_id,
+       CASE WHEN {_finite("Amount")} THEN (Amount - am) / asd END AS Amount_scaled,
+       CASE WHEN {_finite('"Time"')} THEN ("Time" - tm) / tsd END AS Time_scaled
+FROM card_txns, s
+"""
+
+FEATURE_PROJECTION_SQL = f"""
+WITH s AS ({_STATS_SQL})
+SELECT row_id, {", ".join(f"V{i}" for i in range(1, 29))},
+       CASE WHEN {_finite("Amount")} THEN (Amount - am) / asd END AS Amount_scaled,
+       CASE WHEN {_finite('"Time"')} THEN ("Time" - tm) / tsd END AS Time_scaled,
+       Class
+FROM card_txns, s
+"""
+
+TRANSACTION_IDS_SQL = """
+SELECT row_id, 'txn_' || CAST(row_id AS VARCHAR) AS transaction_id FROM card_txns
+"""
+
+_VALID_SQL = f"""
+SELECT * FROM card_txns
+WHERE {" AND ".join(_finite(c) for c in ['"Time"', *[f"V{i}" for i in range(1, 29)], "Amount"])}
+  AND Class IN (0, 1)
+"""
+
+SPLIT_CLASS_COUNTS_SQL = f"""
+WITH n AS (SELECT Class, count(*) AS n FROM ({_VALID_SQL}) GROUP BY Class),
+     t AS (SELECT Class, CAST(floor(0.2 * n + 0.5) AS BIGINT) AS test, n FROM n)
+SELECT 'train' AS split, CAST(Class AS INTEGER) AS Class, CAST(n - test AS BIGINT) AS rows FROM t
+UNION ALL
+SELECT 'test' AS split, CAST(Class AS INTEGER) AS Class, CAST(test AS BIGINT) AS rows FROM t
+"""
+
+BALANCED_CLASS_DISTRIBUTION_SQL = f"""
+WITH n AS (SELECT Class, count(*) AS n FROM ({_VALID_SQL}) GROUP BY Class),
+     t AS (SELECT Class, n - CAST(floor(0.2 * n + 0.5) AS BIGINT) AS train FROM n)
+SELECT CAST(Class AS INTEGER) AS Class,
+       CAST(CASE WHEN (SELECT train FROM t WHERE Class = 1) > (SELECT train FROM t WHERE Class = 0)
+                 THEN train ELSE (SELECT train FROM t WHERE Class = 0) END AS BIGINT) AS rows
+FROM t
+"""
+
+DUPLICATE_CARD_TXNS_SQL = f"""
+SELECT min(row_id) AS first_row_id, CAST(count(*) AS BIGINT) AS copies,
+       list(row_id ORDER BY row_id) AS row_ids
+FROM card_txns
+GROUP BY "Time", {", ".join(f"V{i}" for i in range(1, 29))}, Amount, Class
+HAVING count(*) >= 2
+"""

@@ -47,3 +47,16 @@ def publish_txn_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = new_folder(spark, "messages")
     write_messages(messages, {"path": folder})
     return spark.read.parquet(folder).select("key", "value")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) that
+# states what the job above returns; tests compare the job with it.
+
+REPEATED_TRANSACTION_IDS_SQL = """
+SELECT decode(key) AS transaction_id, CAST(count(*) AS BIGINT) AS messages,
+       CAST(count(DISTINCT value) + max(CASE WHEN value IS NULL THEN 1 ELSE 0 END) AS BIGINT)
+           AS distinct_values,
+       min("timestamp") AS first_seen, max("timestamp") AS last_seen
+FROM txn_messages WHERE key IS NOT NULL
+GROUP BY key HAVING count(*) >= 2
+"""

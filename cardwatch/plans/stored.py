@@ -122,3 +122,136 @@ def model_run_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def best_model_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The finished main-experiment run with the best recall."""
     return best_run(model_runs(spark, tables_dir))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) that
+# states what the jobs above return; tests compare the jobs with it.
+
+_P = "fraud_probability"
+
+
+def _nan(x: str) -> str:
+    # NaN tested on the text form: a Parquet scan may fold isnan() from column statistics.
+    return f"(lower(CAST({x} AS VARCHAR)) LIKE '%nan')"
+
+
+_AT_LEAST = "coalesce(CASE WHEN " + _nan("{p}") + " THEN false ELSE {p} >= {t} END, false)"
+_RISK = (
+    f"CASE WHEN {_AT_LEAST.format(p=_P, t=0.8)} THEN 'HIGH' "
+    f"WHEN {_AT_LEAST.format(p=_P, t=0.5)} THEN 'MEDIUM' ELSE 'LOW' END"
+)
+
+THRESHOLD_PREDICTION_SQL = f"""
+SELECT transaction_id, processed_at, {_P},
+       CAST(CASE WHEN {_AT_LEAST.format(p=_P, t=0.5)} THEN 1 ELSE 0 END AS INTEGER) AS prediction
+FROM predictions
+"""
+
+ALERT_LABEL_SQL = f"""
+SELECT transaction_id, processed_at, {_P},
+       CASE WHEN {_AT_LEAST.format(p=_P, t=0.5)} THEN 'FRAUD' ELSE 'LEGIT' END AS alert
+FROM predictions
+"""
+
+RISK_LEVEL_SQL = f"""
+SELECT transaction_id, processed_at, {_P}, {_RISK} AS risk_level FROM predictions
+"""
+
+RISK_LEVEL_COUNTS_SQL = f"""
+WITH g AS (SELECT {_RISK} AS risk_level, Class FROM predictions),
+     l AS (SELECT * FROM (VALUES ('HIGH'), ('MEDIUM'), ('LOW')) t(risk_level))
+SELECT l.risk_level, CAST(count(g.risk_level) AS BIGINT) AS rows,
+       CAST(count(g.Class) AS BIGINT) AS labelled,
+       CAST(count(*) FILTER (WHERE g.Class = 1) AS BIGINT) AS frauds
+FROM l LEFT JOIN g ON l.risk_level = g.risk_level
+GROUP BY l.risk_level
+"""
+
+ALERT_COUNTS_PER_BATCH_SQL = """
+SELECT processed_at, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE alert = 'FRAUD') AS BIGINT) AS alerts,
+       CAST(count(*) FILTER (WHERE Class = 1) AS BIGINT) AS frauds,
+       CAST(count(*) FILTER (WHERE alert = 'FRAUD') AS DOUBLE) / count(*) AS alert_rate
+FROM predictions GROUP BY processed_at
+"""
+
+LATEST_PREDICTION_PER_TRANSACTION_SQL = f"""
+SELECT transaction_id, {_P}, prediction, alert, Class, processed_at FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY transaction_id
+    ORDER BY processed_at DESC,
+             CASE WHEN {_nan(_P)} THEN NULL ELSE {_P} END DESC NULLS LAST,
+             Class DESC NULLS LAST) AS rn
+  FROM predictions) WHERE rn = 1
+"""
+
+_CELLS = """
+WITH l AS (SELECT CASE WHEN Class = 1 THEN 1 ELSE 0 END AS actual,
+                  CASE WHEN prediction = 1 THEN 1 ELSE 0 END AS predicted
+           FROM predictions WHERE Class IS NOT NULL),
+     c AS (SELECT count(*) FILTER (WHERE actual = 1 AND predicted = 1) AS tp,
+                  count(*) FILTER (WHERE actual = 0 AND predicted = 1) AS fp,
+                  count(*) FILTER (WHERE actual = 1 AND predicted = 0) AS fn,
+                  count(*) FILTER (WHERE actual = 0 AND predicted = 0) AS tn FROM l)
+"""
+
+CONFUSION_MATRIX_SQL = _CELLS + """
+SELECT CAST(a AS INTEGER) AS actual, CAST(p AS INTEGER) AS predicted, CAST(n AS BIGINT) AS rows
+FROM c, (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) v(a, p),
+     LATERAL (SELECT CASE WHEN a = 0 AND p = 0 THEN tn WHEN a = 0 THEN fp
+                          WHEN p = 0 THEN fn ELSE tp END AS n)
+"""
+
+ACCURACY_SCORE_SQL = _CELLS + """
+SELECT CAST(tp + tn AS DOUBLE) / nullif(tp + fp + fn + tn, 0) AS accuracy FROM c
+"""
+
+PRECISION_SCORE_SQL = _CELLS + """
+SELECT coalesce(CAST(tp AS DOUBLE) / nullif(tp + fp, 0), 0.0) AS precision FROM c
+"""
+
+RECALL_SCORE_SQL = _CELLS + """
+SELECT coalesce(CAST(tp AS DOUBLE) / nullif(tp + fn, 0), 0.0) AS recall FROM c
+"""
+
+F1_SCORE_SQL = _CELLS + """
+SELECT coalesce(CAST(2 * tp AS DOUBLE) / nullif(2 * tp + fp + fn, 0), 0.0) AS f1 FROM c
+"""
+
+_SCORED = f"""
+WITH s AS (SELECT CASE WHEN Class = 1 THEN 1 ELSE 0 END AS y, {_P} AS p
+           FROM predictions WHERE Class IS NOT NULL AND {_P} IS NOT NULL AND NOT {_nan(_P)})
+"""
+
+ROC_AUC_SQL = _SCORED + """,
+     g AS (SELECT p, count(*) FILTER (WHERE y = 1) AS pos, count(*) FILTER (WHERE y = 0) AS neg
+           FROM s GROUP BY p),
+     r AS (SELECT pos, neg, sum(neg) OVER (ORDER BY p ROWS UNBOUNDED PRECEDING) AS cneg FROM g)
+SELECT CASE WHEN sum(pos) = 0 OR sum(neg) = 0 THEN NULL
+            ELSE sum(pos * (cneg - neg / 2.0)) / (sum(pos) * sum(neg)) END AS roc_auc
+FROM r
+"""
+
+LOG_LOSS_SQL = _SCORED + """
+SELECT CAST(count(*) AS BIGINT) AS rows,
+       avg(CASE WHEN y = 1 THEN -ln(greatest(least(p, 1 - 1e-15), 1e-15))
+                ELSE -ln(1 - greatest(least(p, 1 - 1e-15), 1e-15)) END) AS log_loss
+FROM s
+"""
+
+MODEL_RUN_HISTORY_SQL = """
+SELECT run_id, experiment, run_name, started_at, status,
+       params.n_estimators AS n_estimators, params.max_depth AS max_depth,
+       params.learning_rate AS learning_rate,
+       metrics.accuracy AS accuracy, metrics.precision AS precision, metrics.recall AS recall,
+       metrics.f1 AS f1, metrics.roc_auc AS roc_auc
+FROM model_runs
+"""
+
+BEST_MODEL_RUN_SQL = """
+SELECT run_id, run_name, started_at, metrics.recall AS recall, metrics.roc_auc AS roc_auc, model_path
+FROM model_runs
+WHERE experiment = 'txn-risk' AND status = 'FINISHED' AND metrics.recall IS NOT NULL
+ORDER BY metrics.recall DESC, metrics.roc_auc DESC NULLS LAST, started_at DESC, run_id
+LIMIT 1
+"""

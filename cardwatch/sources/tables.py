@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardwatch.sources.session import tune
 from cardwatch.schema import (
     CARD_TXN_SCHEMA,
     MESSAGE_SCHEMA,
@@ -63,7 +64,7 @@ def read_card_txns(
     For a headered CSV every column is read as text (no inference) and cast
     by name; the ingest id column must be present.
     """
-    reader = spark.read.format(fmt).options(**(options or {}))
+    reader = tune(spark).read.format(fmt).options(**(options or {}))
     if fmt == "csv":
         reader = reader.option("header", "true").option("inferSchema", "false")
     return bind_by_name(reader.load(path), CARD_TXN_SCHEMA)
@@ -71,17 +72,17 @@ def read_card_txns(
 
 def read_messages(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """A stored message log in the layout a Kafka source delivers."""
-    return bind_by_name(spark.read.format(fmt).load(path), MESSAGE_SCHEMA)
+    return bind_by_name(tune(spark).read.format(fmt).load(path), MESSAGE_SCHEMA)
 
 
 def read_requests(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Raw scoring requests: ``request_id``, ``received_at``, ``body``."""
-    return bind_by_name(spark.read.format(fmt).load(path), REQUEST_SCHEMA)
+    return bind_by_name(tune(spark).read.format(fmt).load(path), REQUEST_SCHEMA)
 
 
 def read_model_runs(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Stored training-run records."""
-    df = spark.read.format(fmt).load(path)
+    df = tune(spark).read.format(fmt).load(path)
     return df.select(*[F.col(f.name) for f in MODEL_RUN_SCHEMA.fields])
 
 
@@ -94,7 +95,7 @@ def read_stored_predictions(spark: SparkSession, path: str, fmt: str = "parquet"
     """
     from pyspark.errors import AnalysisException
 
-    reader = spark.read.format(fmt)
+    reader = tune(spark).read.format(fmt)
     if fmt == "parquet":
         reader = reader.schema(PREDICTION_SCHEMA)
     try:

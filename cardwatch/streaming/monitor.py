@@ -14,8 +14,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardwatch.sources.messages import message_table_source
 from cardwatch.sources.store import new_folder
-from cardwatch.sources.tables import table_path
 from cardwatch.streaming.scoring import console_monitor, start_scoring_stream
 
 DISPLAY_ROWS = 20
@@ -45,7 +45,7 @@ def stream_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     shown = os.path.join(folder, "monitor")
     query = start_scoring_stream(
         spark,
-        {"path": table_path(tables_dir, "txn_messages")},
+        message_table_source(tables_dir),
         pipeline,
         {"predictions": os.path.join(folder, "predictions"), "quarantine": os.path.join(folder, "quarantine")},
         os.path.join(folder, "checkpoint"),

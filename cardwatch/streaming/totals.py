@@ -16,9 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cardwatch.operators.messages import totals
-from cardwatch.sources.messages import read_message_stream
+from cardwatch.sources.messages import message_table_source, read_message_stream
 from cardwatch.sources.store import new_folder
-from cardwatch.sources.tables import table_path
 
 
 def start_totals_stream(
@@ -54,7 +53,7 @@ def stream_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     output = os.path.join(folder, "totals")
     query = start_totals_stream(
         spark,
-        {"path": table_path(tables_dir, "txn_messages")},
+        message_table_source(tables_dir),
         output,
         os.path.join(folder, "checkpoint"),
         trigger={"availableNow": True},
