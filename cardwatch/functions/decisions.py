@@ -71,8 +71,9 @@ def round_probability(p: Column | str, digits: int = 4) -> Column:
     scale = 10.0**digits
     a = F.abs(p)
     d = a.try_cast("decimal(38,18)")
-    floor_units = F.floor(d * F.lit(scale))
-    tie = (d * F.lit(scale) - floor_units) == F.lit(0.5)
+    units = d * F.lit(10**digits)  # exact: decimal times an integer
+    floor_units = F.floor(units)
+    tie = (units - floor_units) == F.lit(0.5).cast("decimal(2,1)")
     twice = F.lit(2.0 * scale)
     prod = a * twice
     c = a * F.lit(134217729.0)

@@ -102,7 +102,8 @@ class TreeEnsemble:
         value[t, i] = nodes["value"].to_numpy()
         weights = np.zeros(trees)
         weights[meta["treeID"].to_numpy()] = meta["weights"].to_numpy()
-        depth = int(np.ceil(np.log2(width + 1))) + 1
+        # A path visits at most every node once; the walk stops when all rows sit on leaves.
+        depth = width
         return TreeEnsemble(feature, threshold, left, right, value, weights, depth)
 
 
