@@ -73,6 +73,7 @@ class TreeEnsemble:
         stage = f"{pipeline_path}/stages/*GBTClassifi*"
         nodes = (
             spark.read.parquet(f"{stage}/data")
+            .toDF("treeID", "nodeData")
             .select(
                 "treeID",
                 F.col("nodeData.id").alias("id"),
@@ -84,7 +85,9 @@ class TreeEnsemble:
             )
             .toPandas()
         )
-        meta = spark.read.parquet(f"{stage}/treesMetadata").select("treeID", "weights").toPandas()
+        # Columns are (tree id, tree metadata, weight); some versions store them unnamed.
+        meta = spark.read.parquet(f"{stage}/treesMetadata")
+        meta = meta.toDF("treeID", "metadata", "weights").select("treeID", "weights").toPandas()
         trees = int(meta["treeID"].max()) + 1
         width = int(nodes["id"].max()) + 1
         shape = (trees, width)
