@@ -40,21 +40,15 @@ SALTS = 1024
 MAX_BLOCKS = 100_000
 
 
-def _dot(arr: Column, w: np.ndarray) -> Column:
-    terms = [arr[i] * F.lit(float(w[i])) for i in range(len(w))]
-    out = terms[0]
-    for t in terms[1:]:
-        out = out + t
-    return out
+def _dot(arr: str, w: np.ndarray) -> Column:
+    """``sum(arr[i] * w[i])`` as one SQL expression."""
+    return F.expr(" + ".join(f"`{arr}`[{i}] * {float(w[i])!r}D" for i in range(len(w))))
 
 
-def squared_distance(a: Column, b: Column, dim: int) -> Column:
-    """Squared Euclidean distance of two ``array<double>`` columns."""
-    out = None
-    for i in range(dim):
-        d = a[i] - b[i]
-        out = d * d if out is None else out + d * d
-    return out
+def squared_distance(a: str, b: str, dim: int) -> Column:
+    """Squared Euclidean distance of two ``array<double>`` columns, by name."""
+    terms = [f"(`{a}`[{i}] - `{b}`[{i}]) * (`{a}`[{i}] - `{b}`[{i}])" for i in range(dim)]
+    return F.expr(" + ".join(terms))
 
 
 def _directions(dim: int, count: int, seed: int) -> np.ndarray:
@@ -112,7 +106,7 @@ def _pairs_in_blocks(dv: DataFrame, blk: str, dim: int) -> DataFrame:
     return (
         left.join(right, "_blk")
         .filter(F.col("q") != F.col("c"))
-        .select("q", "c", "ccnt", "cids", squared_distance(F.col("qf"), F.col("cf"), dim).alias("d2"))
+        .select("q", "c", "ccnt", "cids", squared_distance("qf", "cf", dim).alias("d2"))
     )
 
 
@@ -161,7 +155,7 @@ def nearest_neighbours(
     distinct = dv.count()
     blocks = min(MAX_BLOCKS, max(1, math.ceil(distinct / block_rows)))
     w = _directions(dim, projections, seed)
-    dv = dv.withColumns({f"p{t}": _dot(F.col("f"), w[t]) for t in range(projections)})
+    dv = dv.withColumns({f"p{t}": _dot("f", w[t]) for t in range(projections)})
     models = {}
     for t in range(projections):
         dv, models[t] = _blocked(dv, f"p{t}", f"b{t}", blocks, seed)
@@ -235,7 +229,7 @@ def _verify(dv: DataFrame, approx: DataFrame, model, k: int, dim: int, projectio
     found = (
         queries.join(members, "_blk")
         .filter(cond)
-        .select("q", "c", "ccnt", "cids", "R", squared_distance(F.col("qf"), F.col("cf"), dim).alias("d2"))
+        .select("q", "c", "ccnt", "cids", "R", squared_distance("qf", "cf", dim).alias("d2"))
         .filter(F.sqrt("d2") <= F.col("R") * (F.lit(1.0) + F.lit(1e-9)) + F.lit(1e-12))
         .drop("R")
     )

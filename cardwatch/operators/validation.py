@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from cardwatch.functions.jsonfields import (
     CORRUPT_FIELD,
     field_present_non_null,
-    is_finite,
     is_json_object,
     json_type,
     parse_object,
@@ -24,17 +23,25 @@ from cardwatch.functions.jsonfields import (
 from cardwatch.schema import FEATURES, LABEL, RAW_INPUTS, REQUEST_FIELDS
 
 
-def _errors(checks: list[tuple[str, Column]]) -> Column:
-    """Array of the names whose failure condition holds, in the given order."""
-    return F.array_compact(
-        F.array(*[F.when(failed, F.lit(name)) for name, failed in checks])
-    )
+def _errors(checks: list[tuple[str, str]]) -> Column:
+    """Array of the names whose failure condition (SQL text) holds, in order.
+
+    The checks are written as one SQL expression so a 30-column check is
+    built in a single call rather than hundreds of small column objects.
+    """
+    cases = ", ".join(f"CASE WHEN {failed} THEN '{name}' END" for name, failed in checks)
+    return F.expr(f"array_compact(array({cases}))")
+
+
+def _not_finite(c: str) -> str:
+    q = f"`{c}`"
+    return f"NOT coalesce({q} IS NOT NULL AND NOT isnan({q}) AND abs({q}) != double('Infinity'), false)"
 
 
 def card_txn_errors() -> Column:
     """Failing columns of a labelled row: non-finite inputs, unusable label."""
-    checks = [(c, ~is_finite(F.col(c))) for c in RAW_INPUTS]
-    checks.append((LABEL, F.coalesce(~F.col(LABEL).isin(0, 1), F.lit(True))))
+    checks = [(c, _not_finite(c)) for c in RAW_INPUTS]
+    checks.append((LABEL, f"coalesce(NOT `{LABEL}` IN (0, 1), true)"))
     return _errors(checks)
 
 
@@ -82,9 +89,7 @@ def decode_message_values(df: DataFrame, value: str = "value") -> DataFrame:
     m = F.col("_msg")
     tid_kind = json_type(m["transaction_id"])
     tid_wrong = tid_kind.isNotNull() & (tid_kind != F.lit("VOID")) & (tid_kind != F.lit("STRING"))
-    cols = {
-        c: F.when(F.col("_object"), m[c]).cast("double") for c in FEATURES
-    }
+    cols = {c: F.expr(f"CAST(CASE WHEN _object THEN _msg.`{c}` END AS DOUBLE)") for c in FEATURES}
     cols[LABEL] = F.when(F.col("_object"), m[LABEL])
     cols["transaction_id"] = F.when(F.col("_object"), variant_string(m["transaction_id"]))
     cols["timestamp"] = F.when(F.col("_object"), m["timestamp"])
@@ -103,9 +108,9 @@ def decode_message_values(df: DataFrame, value: str = "value") -> DataFrame:
 
 def message_errors() -> Column:
     """Failing fields of a decoded message, or ``['value']`` for a non-object."""
-    checks = [(c, ~is_finite(F.col(c))) for c in FEATURES]
-    checks.append((LABEL, F.col("_class_bad")))
-    checks.append(("transaction_id", F.col("transaction_id").isNull()))
+    checks = [(c, _not_finite(c)) for c in FEATURES]
+    checks.append((LABEL, "_class_bad"))
+    checks.append(("transaction_id", "transaction_id IS NULL"))
     return F.when(~F.col("_object"), F.array(F.lit("value"))).otherwise(_errors(checks))
 
 
@@ -132,14 +137,14 @@ def decode_requests(df: DataFrame, body: str = "body") -> DataFrame:
     parsed = parse_object(text, REQUEST_FIELDS)
     out = df.withColumn("_text", text).withColumn("_req", parsed)
     out = out.withColumn("_object", is_json_object(F.col("_text"), F.col("_req")))
-    fields = [F.when(F.col("_object"), F.col("_req")[c]).alias(c) for c in REQUEST_FIELDS]
+    fields = [F.expr(f"CASE WHEN _object THEN _req.`{c}` END").alias(c) for c in REQUEST_FIELDS]
     keep = [c for c in df.columns if c not in REQUEST_FIELDS]
     return out.select(*keep, "_object", *fields)
 
 
 def request_errors() -> Column:
     """Failing request fields, or ``['body']`` when the body is not an object."""
-    checks = [(c, ~is_finite(F.col(c))) for c in REQUEST_FIELDS]
+    checks = [(c, _not_finite(c)) for c in REQUEST_FIELDS]
     return F.when(~F.col("_object"), F.array(F.lit("body"))).otherwise(_errors(checks))
 
 

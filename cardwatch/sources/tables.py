@@ -35,14 +35,15 @@ def bind_by_name(df: DataFrame, schema: T.StructType) -> DataFrame:
     Strings are converted with ``try_cast`` so a malformed number becomes
     null rather than failing the job.  A missing column raises.
     """
-    present = set(df.columns)
+    source = {f.name: f.dataType for f in df.schema.fields}
+    present = set(source)
     missing = [f.name for f in schema.fields if f.name not in present]
     if missing:
         raise ValueError(f"input lacks columns {missing}")
     cols = []
     for f in schema.fields:
         c = F.col(f"`{f.name}`")
-        src = df.schema[f.name].dataType
+        src = source[f.name]
         if src == f.dataType:
             cols.append(c.alias(f.name))
         elif isinstance(src, T.StringType):
