@@ -15,7 +15,7 @@ an infinity.  Callers decide whether those are acceptable.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,6 +47,19 @@ def parse_object(
     return F.from_json(text, schema, _OPTIONS)
 
 
+def with_parsed(df: DataFrame, name: str, parsed: Column) -> DataFrame:
+    """Add ``parsed`` (a parse of the row's text) as column ``name``, parsed once.
+
+    Jobs filter on validity, which is derived from many fields of the
+    parsed struct.  Catalyst pushes such a filter below the projection that
+    parses the text and substitutes the parse into every field reference,
+    so each row would be parsed once per field.  Producing the struct from
+    a generator (``inline`` of a one-element array) keeps it an ordinary
+    column that predicates are not pushed through.
+    """
+    return df.select("*", F.inline(F.array(F.struct(parsed.alias(name)))))
+
+
 def is_json_object(text: Column, parsed: Column) -> Column:
     """True when ``text`` holds one JSON object (with any field types)."""
     as_map = F.from_json(text, T.MapType(T.StringType(), T.StringType()))

@@ -165,7 +165,8 @@ def nearest_neighbours(
         p = _pairs_in_blocks(dv, f"b{t}", dim)
         pairs = p if pairs is None else pairs.unionByName(p)
     nbrs = _top(pairs, k)
-    if exact:
+    if exact and blocks > 1:
+        # With one block every pair was compared, so the candidates are exact.
         nbrs = _verify(dv, nbrs, models.get(0), k, dim, projections)
     return _expand(points, dv, nbrs, k)
 

@@ -19,6 +19,7 @@ from cardwatch.functions.jsonfields import (
     json_type,
     parse_object,
     variant_string,
+    with_parsed,
 )
 from cardwatch.schema import FEATURES, LABEL, RAW_INPUTS, REQUEST_FIELDS
 
@@ -82,8 +83,8 @@ def decode_message_values(df: DataFrame, value: str = "value") -> DataFrame:
     """
     text = F.col(value).cast("string")
     numeric = [*FEATURES, LABEL, "timestamp"]
-    parsed = parse_object(text, numeric, ["transaction_id"])
-    out = df.withColumn("_text", text).withColumn("_msg", parsed)
+    out = df.withColumn("_text", text)
+    out = with_parsed(out, "_msg", parse_object(F.col("_text"), numeric, ["transaction_id"]))
     obj = is_json_object(F.col("_text"), F.col("_msg"))
     out = out.withColumn("_object", obj)
     m = F.col("_msg")
@@ -134,8 +135,8 @@ def decode_requests(df: DataFrame, body: str = "body") -> DataFrame:
     Surrounding white space is removed first.  Adds ``_object``.
     """
     text = F.trim(F.col(body))
-    parsed = parse_object(text, REQUEST_FIELDS)
-    out = df.withColumn("_text", text).withColumn("_req", parsed)
+    out = df.withColumn("_text", text)
+    out = with_parsed(out, "_req", parse_object(F.col("_text"), REQUEST_FIELDS))
     out = out.withColumn("_object", is_json_object(F.col("_text"), F.col("_req")))
     fields = [F.expr(f"CASE WHEN _object THEN _req.`{c}` END").alias(c) for c in REQUEST_FIELDS]
     keep = [c for c in df.columns if c not in REQUEST_FIELDS]
