@@ -50,7 +50,7 @@ from cardwatch.schema import (
 from cardwatch.sources.store import ensure_checkpoint_dir, store_path
 from cardwatch.sources.tables import table_path
 
-_RUNS: dict[str, "TrainedRun"] = {}
+_RUNS: dict[tuple[str, str], "TrainedRun"] = {}
 
 
 @dataclass
@@ -161,7 +161,8 @@ def _append_run_record(spark, run_id, run_name, started, params, summary, model_
 def trained_run(spark: SparkSession, tables_dir: str, params: dict = TRAINING_PARAMS, seed: int = SEED) -> TrainedRun:
     """The run trained on this table with these parameters, training it once."""
     key = _fingerprint(table_path(tables_dir, "card_txns"), params, seed)
-    run = _RUNS.get(key)
+    # The in-memory pipeline belongs to this application; another session reloads it from the store.
+    run = _RUNS.get((spark.sparkContext.applicationId, key))
     if run is not None:
         return run
     pointer = store_path(spark, "trained", key)
@@ -181,7 +182,7 @@ def trained_run(spark: SparkSession, tables_dir: str, params: dict = TRAINING_PA
             [(run.run_id, run.model_path, json.dumps(run.summary))],
             "run_id string, model_path string, summary string",
         ).coalesce(1).write.mode("overwrite").json(pointer)
-    _RUNS[key] = run
+    _RUNS[(spark.sparkContext.applicationId, key)] = run
     return run
 
 
