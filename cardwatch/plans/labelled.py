@@ -1,7 +1,7 @@
 """Jobs over the labelled transaction table.
 
 Each job takes a session and the folder holding the input tables and
-returns a DataFrame.  Jobs that the contract says must write something
+returns a DataFrame.  Jobs whose purpose includes writing something
 (the clean table, the quarantine, the scaling statistics) write into a
 fresh folder of the shared work store and return what they wrote, read
 back, so the result is the stored table.
