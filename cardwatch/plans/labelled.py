@@ -209,7 +209,7 @@ FROM card_txns
 DATASET_PROFILE_SQL = """
 SELECT CAST(count(*) AS BIGINT) AS rows, CAST(31 AS INTEGER) AS columns,
        CAST(count(*) FILTER (WHERE Class = 1) AS BIGINT) AS frauds,
-       100.0 * count(*) FILTER (WHERE Class = 1) / nullif(count(Class), 0) AS fraud_pct
+       CAST(100.0 * count(*) FILTER (WHERE Class = 1) / nullif(count(Class), 0) AS DOUBLE) AS fraud_pct
 FROM card_txns
 """
 
@@ -219,9 +219,9 @@ SELECT Class, CAST(count(*) AS BIGINT) AS rows FROM card_txns GROUP BY Class
 
 SCALER_FIT_SQL = f"""
 WITH s AS ({_STATS_SQL})
-SELECT 'Amount' AS "column", am AS mean, asd AS scale FROM s
+SELECT 'Amount' AS "column", CAST(am AS DOUBLE) AS mean, CAST(asd AS DOUBLE) AS scale FROM s
 UNION ALL
-SELECT 'Time' AS "column", tm AS mean, tsd AS scale FROM s
+SELECT 'Time' AS "column", CAST(tm AS DOUBLE) AS mean, CAST(tsd AS DOUBLE) AS scale FROM s
 """
 
 STANDARDIZE_FEATURES_SQL = f"""

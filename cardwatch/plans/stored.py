@@ -207,15 +207,15 @@ SELECT CAST(tp + tn AS DOUBLE) / nullif(tp + fp + fn + tn, 0) AS accuracy FROM c
 """
 
 PRECISION_SCORE_SQL = _CELLS + """
-SELECT coalesce(CAST(tp AS DOUBLE) / nullif(tp + fp, 0), 0.0) AS precision FROM c
+SELECT coalesce(CAST(tp AS DOUBLE) / nullif(tp + fp, 0), CAST(0 AS DOUBLE)) AS precision FROM c
 """
 
 RECALL_SCORE_SQL = _CELLS + """
-SELECT coalesce(CAST(tp AS DOUBLE) / nullif(tp + fn, 0), 0.0) AS recall FROM c
+SELECT coalesce(CAST(tp AS DOUBLE) / nullif(tp + fn, 0), CAST(0 AS DOUBLE)) AS recall FROM c
 """
 
 F1_SCORE_SQL = _CELLS + """
-SELECT coalesce(CAST(2 * tp AS DOUBLE) / nullif(2 * tp + fp + fn, 0), 0.0) AS f1 FROM c
+SELECT coalesce(CAST(2 * tp AS DOUBLE) / nullif(2 * tp + fp + fn, 0), CAST(0 AS DOUBLE)) AS f1 FROM c
 """
 
 _SCORED = f"""
@@ -228,7 +228,7 @@ ROC_AUC_SQL = _SCORED + """,
            FROM s GROUP BY p),
      r AS (SELECT pos, neg, sum(neg) OVER (ORDER BY p ROWS UNBOUNDED PRECEDING) AS cneg FROM g)
 SELECT CASE WHEN sum(pos) = 0 OR sum(neg) = 0 THEN NULL
-            ELSE sum(pos * (cneg - neg / 2.0)) / (sum(pos) * sum(neg)) END AS roc_auc
+            ELSE CAST(sum(pos * (cneg - neg / 2.0)) / (sum(pos) * sum(neg)) AS DOUBLE) END AS roc_auc
 FROM r
 """
 
