@@ -107,7 +107,11 @@ def test_stream_scores_like_batch_and_resumes_once(spark, raw, fitted):
     layout = spark.read.parquet(staged)
     layout.filter(F.col("offset") < 150).repartition(3).write.parquet(os.path.join(source, "part-a"))
     files = {"path": source + "/*", "max_files": 1}
-    outputs = {"predictions": os.path.join(folder, "predictions"), "quarantine": os.path.join(folder, "quarantine")}
+    outputs = {
+        "predictions": os.path.join(folder, "predictions"),
+        "quarantine": os.path.join(folder, "quarantine"),
+        "batches": os.path.join(folder, "batches"),
+    }
     checkpoint = os.path.join(folder, "checkpoint")
     start_scoring_stream(spark, files, pipeline, outputs, checkpoint, trigger={"availableNow": True}).awaitTermination()
     first = read_predictions(spark, outputs["predictions"]).count()
@@ -125,6 +129,12 @@ def test_stream_scores_like_batch_and_resumes_once(spark, raw, fitted):
         assert by_id[k][M.PROB] == p
         assert by_id[k]["alert"] == ("FRAUD" if p >= 0.5 else "LEGIT")
     assert streamed.select("processed_at").distinct().count() >= 2
+    # The batch log holds one row per micro-batch, and its counts add up to the input.
+    log = spark.read.parquet(outputs["batches"]).collect()
+    assert len({r["batch_id"] for r in log}) == len(log) >= 2
+    assert sum(r["input_rows"] for r in log) == sum(r["scored_rows"] for r in log) == raw.count()
+    assert all(r["quarantined_rows"] == 0 and r["seconds"] >= 0 for r in log)
+    assert all(r["started_at"] <= r["finished_at"] for r in log)
 
 
 def test_stream_totals_count_every_record(spark, fitted):
