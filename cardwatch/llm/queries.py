@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.llm import bpe, exact_dedup, jaccard_join, mixing, quality, substring_dedup, token_files, url_filter, warc_store
+from cardwatch.llm import bpe, exact_dedup, jaccard_join, mixing, passages, quality, substring_dedup, token_files, url_filter, warc_store
 from cardwatch.llm.scratch import read_table
 from cardwatch.sources.store import new_folder
 
@@ -82,3 +82,8 @@ def remove_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes removed from every document as repeated strings, and the digest of what remains."""
     found = substring_dedup.remove_repeats(read_table(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def fuzzy_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages that documents share with small changes."""
+    return passages.shared_passages(read_table(spark, tables_dir, "documents"))
