@@ -4,8 +4,9 @@ Documents in ascending id order form one stream of ids, each document
 closed by an end id.  Every task writes its range of documents to one file:
 record batches of two fixed-size lists, ``ids`` and ``mask``, with the same
 number of sequences in each batch but the last.  A reader maps the file and
-reaches any sequence without copying.  The mask is 1 for an id, 2 for a
-document's last id and 0 for the padding that fills a file's last sequence.
+reaches any sequence without copying.  The mask has one bit for each id,
+first id in the highest bit: 0 for the padding that fills a file's last
+sequence, else 1.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import functools
 import os
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +27,7 @@ from cardwatch.llm.bpe import OTHER_SPACE, PIECES
 from cardwatch.llm.scratch import shared_filesystem, written
 
 #: Pieces whose ids a worker remembers, in each of two generations.
-REMEMBERED = 500_000
+REMEMBERED = 800_000
 
 INDEX_SCHEMA = "file string, doc_id long, first long, n_tokens long"
 
@@ -40,16 +42,19 @@ class Encoder:
         self.library = Tokenizer.from_file(path)
         self.library.no_truncation()
         self.library.no_padding()
+        # Ids take 16 bits where the vocabulary allows, half the space of the files.
+        self.code = "H" if self.library.get_vocab_size() <= 1 << 16 else "I"
+        self.type = np.dtype(self.code)
         self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
     def _library(self, texts: list[str]) -> list[bytes]:
         found = self.library.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        return [array(self.code, x.ids).tobytes() for x in found]
 
     def encode(self, text: str) -> bytes:
-        """The ids of ``text``, packed as little-endian unsigned 32-bit integers.
+        """The ids of ``text``, packed as unsigned integers of the encoder's type.
 
         The library encodes each new piece alone, as it does within a text;
         texts with rare white space or special tokens go to it whole.
@@ -57,17 +62,23 @@ class Encoder:
         if OTHER_SPACE.search(text) or any(token in text for token in self.special):
             return self._library([text])[0]
         pieces = PIECES.findall(text)
-        known = self.known
-        new = [p for p in set(pieces) if p not in known]
-        if new:
-            if len(known) >= REMEMBERED:
-                self.older, self.known = known, {}
-                known, new = self.known, list(set(pieces))
-            older = self.older
-            unmet = [p for p in new if p not in older]
-            known.update((p, older[p]) for p in new if p in older)
-            known.update(zip(unmet, self._library(unmet)))
-        return b"".join([known[p] for p in pieces])
+        packed = list(map(self.known.get, pieces))
+        if None in packed:
+            self._learn({p for p, ids in zip(pieces, packed) if ids is None})
+            packed = [ids or self.known[p] for p, ids in zip(pieces, packed)]
+        return b"".join(packed)
+
+    def _learn(self, pieces: set[str]) -> None:
+        """Encode pieces not met lately; the older half of those remembered is forgotten in turn."""
+        if len(self.known) >= REMEMBERED:
+            self.older, self.known = self.known, {}
+        unmet = []
+        for piece in pieces:
+            if (ids := self.older.get(piece)) is None:
+                unmet.append(piece)
+            else:
+                self.known[piece] = ids
+        self.known.update(zip(unmet, self._library(unmet)))
 
 
 @functools.cache
@@ -79,12 +90,12 @@ def encoder(path: str) -> Encoder:
 class SequenceWriter:
     """Cuts a stream of ids into sequences and writes them in batches of fixed size."""
 
-    def __init__(self, sink, length: int, batch_rows: int) -> None:
+    def __init__(self, sink, length: int, batch_rows: int, kind: np.dtype) -> None:
         self.length, self.size = length, length * batch_rows
-        self.schema = pa.schema([("ids", pa.list_(pa.uint32(), length)), ("mask", pa.list_(pa.uint8(), length))])
+        ids, mask = pa.list_(pa.from_numpy_dtype(kind), length), pa.list_(pa.uint8(), length // 8)
+        self.schema = pa.schema([("ids", ids), ("mask", mask)])
         self.stream = pa.ipc.new_stream(sink, self.schema)
-        self.ids = np.zeros(self.size, np.uint32)
-        self.mask = np.zeros(self.size, np.uint8)
+        self.ids = np.zeros(self.size, kind)
         self.used = self.total = 0
 
     def add(self, ids: np.ndarray) -> int:
@@ -93,10 +104,7 @@ class SequenceWriter:
         while at < len(ids):
             n = min(len(ids) - at, self.size - self.used)
             self.ids[self.used : self.used + n] = ids[at : at + n]
-            self.mask[self.used : self.used + n] = 1
             at, self.used = at + n, self.used + n
-            if at == len(ids):
-                self.mask[self.used - 1] = 2
             if self.used == self.size:
                 self._flush()
         self.total += len(ids)
@@ -104,12 +112,13 @@ class SequenceWriter:
 
     def _flush(self) -> None:
         n = -(-self.used // self.length) * self.length
+        self.ids[self.used : n] = 0
+        mask = np.packbits(np.arange(n) < self.used)
         columns = [
-            pa.FixedSizeListArray.from_arrays(pa.array(values[:n]), self.length) for values in (self.ids, self.mask)
+            pa.FixedSizeListArray.from_arrays(pa.array(self.ids[:n]), self.length),
+            pa.FixedSizeListArray.from_arrays(pa.array(mask), self.length // 8),
         ]
         self.stream.write_batch(pa.RecordBatch.from_arrays(columns, schema=self.schema))
-        self.ids[:] = 0
-        self.mask[:] = 0
         self.used = 0
 
     def close(self) -> None:
@@ -129,10 +138,11 @@ class SequenceReader:
         self.size = len(self.flat[0][0]) if self.flat else 1
 
     def sequence(self, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and mask of sequence ``k``."""
+        """Ids and mask of sequence ``k``, as views of the file."""
         length = self.batches[0].schema.field("ids").type.list_size
         batch, at = divmod(k * length, self.size)
-        return tuple(values[at : at + length] for values in self.flat[batch])
+        ids, mask = self.flat[batch]
+        return ids[at : at + length], mask[at // 8 : (at + length) // 8]
 
     def span(self, first: int, n: int) -> Iterator[np.ndarray]:
         """The ids at positions ``first`` to ``first + n``, as views in order."""
@@ -153,7 +163,7 @@ def write_sequences(
 ) -> DataFrame:
     """Encode every text, write the files to ``folder`` and return their index.
 
-    The index has one row per document: ``file``, ``doc_id``, ``first``
+    ``length`` is a multiple of eight.  The index has one row per document: ``file``, ``doc_id``, ``first``
     (position in the file), ``n_tokens`` (end id included) and ``start``
     (ids of all documents before it).  A null text is empty and has only its
     end id; a null id sorts first; rows with the same id follow each other in
@@ -164,15 +174,15 @@ def write_sequences(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, path = shared_filesystem(folder)
         filesystem.create_dir(path, recursive=True)
-        encode = encoder(tokenizer_file).encode
+        coder = encoder(tokenizer_file)
         name, rows, writer, sink = f"{uuid.uuid4().hex}.arrows", [], None, None
-        end = np.array([end_id], np.uint32)
+        end = np.array([end_id], coder.type)
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 if writer is None:
                     sink = filesystem.open_output_stream(f"{path}/{name}")
-                    writer = SequenceWriter(sink, length, batch_rows)
-                ids = np.concatenate([np.frombuffer(encode(text.as_py() or ""), "<u4"), end])
+                    writer = SequenceWriter(sink, length, batch_rows, coder.type)
+                ids = np.concatenate([np.frombuffer(coder.encode(text.as_py() or ""), coder.type), end])
                 rows.append((name, doc_id, writer.add(ids), len(ids)))
         if writer is not None:
             writer.close()
@@ -208,7 +218,7 @@ def checksum_documents(index: DataFrame, folder: str) -> DataFrame:
                     name, reader = file, SequenceReader(filesystem, f"{path}/{file}")
                 value = 0
                 for view in reader.span(first, n):
-                    value = zlib.crc32(view.astype("<u4", copy=False), value)
+                    value = zlib.crc32(view.astype("<u4"), value)
                 sums.append(value)
             yield batch.append_column("ids_crc32", pa.array(sums, pa.int64()))
 
