@@ -52,8 +52,8 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     ).over(onward)
     levels = sources.withColumn("limit", limit).withColumn("level", level)
     stops = F.col("limit") <= F.col("level") * F.col("weight")
-    # Past the last source that stops, the level no longer changes: it is that of the first one after it.
-    shared = F.min(F.when(~stops, F.struct(F.col("limit") / F.col("weight"), "level"))).over(everything)["level"]
+    # The first source that does not stop has the shared level; those after it, ties included, compute lower ones.
+    shared = F.max(F.when(~stops, F.col("level"))).over(everything)
     target = F.when(stops, F.col("limit")).otherwise(F.least(F.col("limit"), shared * F.col("weight")))
     return levels.select("source", "source_size", target.alias("target"), "slope")
 
