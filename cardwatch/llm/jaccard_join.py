@@ -246,7 +246,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     stars = lists.where("set_id != first").groupBy(F.col("first").alias("a"), F.col("set_id").alias("b")).agg(
         F.count("*").alias("k"), F.first("n").cast("long").alias("n_b")
     )
-    stars = stars.join(sizes, "a").where(_may_link(F.col("k"))).select("a", "b", "n_a", "n_b")
+    stars = stars.join(sizes, "a").where(_may_link(F.col("k")))
+    # One first set for each: that with which it shares most. Other links come from the pairs left open.
+    nearest = stars.groupBy("b").agg(F.max(F.struct("k", F.bitwise_not("a").alias("rank"), "a", "n_a", "n_b")).alias("x"))
+    stars = nearest.select("x.a", "b", "x.n_a", "x.n_b")
     known = _compare(stars, texts, samples)
     links = known.where(_linked(F.col("overlap"))).select("a", "b")
     roots = written(connected_components(links), "set-roots")
