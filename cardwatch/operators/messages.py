@@ -57,7 +57,7 @@ def repeated_transaction_ids(messages: DataFrame) -> DataFrame:
     values count as one value.
     """
     keyed = messages.filter(F.col("key").isNotNull()).select(
-        F.decode("key", "UTF-8").alias("transaction_id"),
+        F.col("key").cast("string").alias("transaction_id"),
         "value",
         "timestamp",
     )
@@ -102,7 +102,7 @@ def fraud_flag(value: Column) -> Column:
     obj = is_json_object(text, parsed)
     kind = json_type(parsed[LABEL])
     numeric = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
-    number = F.variant_get(parsed[LABEL], "$", "double")
+    number = F.try_variant_get(parsed[LABEL], "$", "double")
     hit = obj & numeric & ~F.isnan(number) & (number != F.lit(0.0))
     return F.coalesce(hit, F.lit(False)).cast("int")
 

@@ -133,10 +133,10 @@ def exact_roc_auc(df: DataFrame, actual: Column, score: Column) -> DataFrame:
     totals = per_bucket.withColumn("_lower", F.coalesce(F.sum("_neg").over(across_w), F.lit(0))).agg(
         F.sum("_pos").alias("P"),
         F.sum("_neg").alias("N"),
-        F.sum(F.col("_within") + F.col("_pos") * F.col("_lower")).alias("_u"),
+        F.sum(F.col("_within") + F.col("_pos").cast("double") * F.col("_lower")).alias("_u"),
     )
     return totals.select(
-        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("_u") / (F.col("P") * F.col("N")))
+        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("_u") / (F.col("P").cast("double") * F.col("N")))
         .cast("double")
         .alias("roc_auc")
     )
@@ -162,7 +162,7 @@ def binned_roc_auc(df: DataFrame, actual: Column, score: Column, bins: int = 1 <
         F.sum(F.col("_pos") * (F.col("_below") + F.col("_neg") / F.lit(2.0))).alias("_u"),
     )
     return totals.select(
-        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("_u") / (F.col("P") * F.col("N")))
+        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("_u") / (F.col("P").cast("double") * F.col("N")))
         .cast("double")
         .alias("roc_auc")
     )
