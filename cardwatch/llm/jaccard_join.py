@@ -1,10 +1,13 @@
 """Set-similarity join of documents by their word shingles.
 
 Two documents link when their shingle sets have a Jaccard similarity of at
-least three quarters.  Sets that similar share a shingle among the first
-quarter of each, in any order that all sets follow; frequent shingles come
-last.  The lists of sets under each such shingle are sorted by size, and
-blocks of partners whose size rules out a link are skipped.
+least three quarters.  The index holds the first 35 percent of each set, in an
+order that all sets follow; frequent shingles come last.  Sets that similar
+have a tenth of their shingles in common there, so they share one even without
+the tenth that most other sets hold.  An entry's position is the number of its
+set's indexed shingles that are held by more sets.  The list of sets under each
+shingle is read in blocks, and blocks whose sizes or positions rule out a link
+are skipped.
 
 Sets under one shingle are often near copies.  Each is first compared with
 the list's first set only.  Sets that this connects have their component's
@@ -31,6 +34,8 @@ from cardwatch.llm.shingles import mix, text_shingles
 FREQUENT_SHARE = 2000
 #: Sets that one group compares with its first set.
 GROUP = 500
+#: Entries of a list that are read or skipped together.
+BLOCK = 256
 
 
 def _columns(names: str, arrays: list[np.ndarray]) -> pa.RecordBatch:
@@ -43,9 +48,9 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(mix(np.array([np.sum(mix(shingles + place), dtype=np.uint64)]))[0].astype(np.int64))
 
 
-def _prefix(n):
-    """Shingles of a set of ``n`` that an index needs: any set similar enough shares one of them."""
-    return n - (3 * n + 3) // 4 + 1
+def _rest(n):
+    """Shingles of a set of ``n`` that the index leaves out; similar sets share over ``n // 10`` of the others."""
+    return (3 * n + 3) // 4 - 1 - n // 10
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,7 +91,7 @@ def _indexer(frequent: np.ndarray) -> Callable:
                 if len(seen) < 1_000_000:
                     seen.add(key)
                 often = np.isin(found, frequent, assume_unique=True) if len(frequent) else np.zeros(len(found), bool)
-                first = np.concatenate([found[~often], found[often]])[: _prefix(len(found))]
+                first = np.concatenate([found[~often], found[often]])[: len(found) - _rest(len(found))]
                 shingles.append(first)
                 ids.append(np.full(len(first), key, np.int64))
                 sizes.append(np.full(len(first), len(found), np.int32))
@@ -121,7 +126,7 @@ def _groups(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _shared_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The lists of shingles that several sets hold, each row with the list's least set id."""
+    """The lists of shingles that several sets hold, each row with the list's least set id and length."""
     for rows in _runs(batches, "shingle"):
         shingle, ids, n = rows["shingle"], rows["set_id"], rows["n"]
         new = np.concatenate([[True], (shingle[1:] != shingle[:-1]) | (ids[1:] != ids[:-1])])
@@ -129,25 +134,60 @@ def _shared_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         starts, length = _groups(shingle)
         least, shared = np.repeat(ids[starts], length), np.repeat(length > 1, length)
         if shared.any():
-            yield _columns("shingle set_id n first", [shingle[shared], ids[shared], n[shared], least[shared]])
+            held = np.repeat(length, length)
+            yield _columns("shingle set_id n first held", [c[shared] for c in (shingle, ids, n, least, held)])
+
+
+def _rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each set's entries without its most frequent ones, with position and root.
+
+    Rows are sorted by set and length of list; a row of length 0 leads the
+    sets that have a root and holds it in place of the shingle.
+    """
+    for rows in _runs(batches, "set_id"):
+        shingle, ids, n, held = (rows[c] for c in ("shingle", "set_id", "n", "held"))
+        starts, length = _groups(ids)
+        root = np.repeat(np.where(held[starts] == 0, shingle[starts], ids[starts]), length)
+        position = np.repeat(starts + length, length) - 1 - np.arange(len(ids))
+        kept = (held > 0) & (position >= n // 10)
+        if kept.any():
+            yield _columns("shingle set_id n position root", [c[kept] for c in (shingle, ids, n, position.astype(np.int32), root)])
+
+
+def _block_pairs(ids: np.ndarray, n: np.ndarray, position: np.ndarray, root: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Pairs of one list, sorted by size, that sizes and positions leave possible."""
+    starts = np.arange(0, len(ids), BLOCK)
+    furthest = np.maximum.reduceat(position, starts)
+    low, high = np.minimum.reduceat(root, starts), np.maximum.reduceat(root, starts)
+    for i, start in enumerate(starts):
+        one = slice(start, start + BLOCK)
+        largest = n[one][-1] * 4 // 3
+        reach = np.searchsorted(n[starts], largest, "right")
+        others = np.arange(i, reach)
+        # Links need a position of a tenth of the larger set; a block pair of one component has nothing to find.
+        useful = np.minimum(furthest[i], furthest[others]) >= n[starts[others]] // 10
+        useful &= (np.minimum(low[i], low[others]) != np.maximum(high[i], high[others]))
+        for other in starts[others[useful]]:
+            two = slice(other, other + BLOCK)
+            n_a, n_b = n[one][:, None].astype(np.int64), n[two][None, :].astype(np.int64)
+            least = (3 * (n_a + n_b) + 6) // 7 - np.maximum(_rest(n_a), _rest(n_b)) - 1
+            near = np.minimum(position[one][:, None], position[two][None, :])
+            possible = (3 * n_b <= 4 * n_a) & (near >= least) & (root[one][:, None] != root[two][None, :])
+            x, y = np.nonzero(np.triu(possible, 1) if other == start else possible)
+            if len(x):
+                near, x, y = near[x, y], x + start, y + other
+                swap = ids[y] < ids[x]
+                x, y = np.where(swap, y, x), np.where(swap, x, y)
+                yield _columns("a b n_a n_b position", [ids[x], ids[y], n[x], n[y], near])
 
 
 def _open_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs under one shingle from different components whose sizes allow a link."""
+    """Pairs under one shingle from different components that can still link, with the lesser position."""
     for rows in _runs(batches, "shingle"):
-        shingle, ids, n, root = (rows[c] for c in ("shingle", "set_id", "n", "root"))
-        for start, length in zip(*_groups(shingle)):
-            part = slice(start, start + length)
-            if length < 2 or (root[part] == root[start]).all():
-                continue
-            i, size, r = ids[part], n[part], root[part]
-            for k in range(length - 1):
-                end = np.searchsorted(size, size[k] * 4 // 3, "right")
-                other = np.flatnonzero(r[k + 1 : end] != r[k]) + k + 1
-                if len(other):
-                    low, high = np.minimum(i[k], i[other]), np.maximum(i[k], i[other])
-                    swap = i[other] < i[k]
-                    yield _columns("a b n_a n_b", [low, high, np.where(swap, size[other], size[k]), np.where(swap, size[k], size[other])])
+        columns = [rows[c] for c in ("set_id", "n", "position", "root")]
+        starts, length = _groups(rows["shingle"])
+        for start, size in zip(starts[length > 1], length[length > 1]):
+            yield from _block_pairs(*(c[start : start + size] for c in columns))
 
 
 def _merged(batches: Iterator[pa.RecordBatch], rows: int = 50_000) -> Iterator[pa.RecordBatch]:
@@ -164,8 +204,8 @@ def _merged(batches: Iterator[pa.RecordBatch], rows: int = 50_000) -> Iterator[p
 
 
 def _may_link(k: Column) -> Column:
-    """Whether sets ``a`` and ``b`` with ``k`` common indexed shingles can still link."""
-    rest = F.greatest(*[F.expr(f"n_{s} - (n_{s} - floor((3 * n_{s} + 3) / 4) + 1)") for s in "ab"])
+    """Whether sets ``a`` and ``b`` with at most ``k`` common indexed shingles can still link."""
+    rest = F.greatest(*[F.expr(f"(3 * n_{s} + 3) div 4 - 1 - n_{s} div 10") for s in "ab"])
     return 7 * F.least(k + rest, F.col("n_a"), F.col("n_b")) >= 3 * (F.col("n_a") + F.col("n_b"))
 
 
@@ -240,13 +280,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     index = texts.select("text").mapInArrow(_indexer(np.sort(frequent.view(np.uint64))), "shingle long, set_id long, n int")
     dealt = index.repartition("shingle").sortWithinPartitions("shingle", "set_id")
-    lists = written(dealt.mapInArrow(lambda b: _merged(_shared_lists(b)), "shingle long, set_id long, n int, first long"), "shingle-lists")
+    lists = written(dealt.mapInArrow(lambda b: _merged(_shared_lists(b)), "shingle long, set_id long, n int, first long, held long"), "shingle-lists")
 
     sizes = sets.where("n > 0").select(F.col("set_id").alias("a"), F.col("n").alias("n_a")).distinct()
     stars = lists.where("set_id != first").groupBy(F.col("first").alias("a"), F.col("set_id").alias("b")).agg(
         F.count("*").alias("k"), F.first("n").cast("long").alias("n_b")
     )
-    stars = stars.join(sizes, "a").where(_may_link(F.col("k")))
+    stars = stars.join(sizes, "a").where("10 * k >= n_b AND 4 * n_a >= 3 * n_b AND 4 * n_b >= 3 * n_a")
     # One first set for each: that with which it shares most. Other links come from the pairs left open.
     nearest = stars.groupBy("b").agg(F.max(F.struct("k", F.bitwise_not("a").alias("rank"), "a", "n_a", "n_b")).alias("x"))
     stars = nearest.select("x.a", "b", "x.n_a", "x.n_b")
@@ -254,11 +294,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = known.where(_linked(F.col("overlap"))).select("a", "b")
     roots = written(connected_components(links), "set-roots")
 
-    rooted = lists.join(roots, lists["set_id"] == roots["node"], "left")
-    rooted = rooted.select("shingle", "set_id", "n", F.coalesce("root", "set_id").alias("root"))
-    dealt = rooted.repartition("shingle").sortWithinPartitions("shingle", "n", "set_id")
-    pairs = dealt.mapInArrow(lambda b: _merged(_open_pairs(b)), "a long, b long, n_a int, n_b int")
-    pairs = pairs.groupBy("a", "b", "n_a", "n_b").agg(F.count("*").alias("k")).where(_may_link(F.col("k"))).drop("k")
+    entries = lists.select("shingle", "set_id", "n", "held").unionByName(
+        roots.select(F.col("root").alias("shingle"), F.col("node").alias("set_id"), F.lit(0).alias("n"), F.lit(0).cast("long").alias("held"))
+    )
+    dealt = entries.repartition("set_id").sortWithinPartitions("set_id", "held", "shingle")
+    rarest = dealt.mapInArrow(lambda b: _merged(_rarest(b)), "shingle long, set_id long, n int, position int, root long")
+    dealt = rarest.repartition("shingle").sortWithinPartitions("shingle", "n", "set_id")
+    pairs = dealt.mapInArrow(lambda b: _merged(_open_pairs(b)), "a long, b long, n_a int, n_b int, position int")
+    # Common shingles rarer than the last one counted are all counted; at most its position are left.
+    pairs = pairs.groupBy("a", "b", "n_a", "n_b").agg((F.count("*") + F.min("position")).alias("k")).where(_may_link(F.col("k"))).drop("k")
     bounded = written(_bounded(pairs.join(known.select("a", "b"), ["a", "b"], "left_anti"), known), "open-pairs")
     undecided = bounded.where(~_linked(F.col("low")) & _linked(F.col("high"))).select("a", "b", "n_a", "n_b")
     more = bounded.where(_linked(F.col("low"))).select("a", "b").unionByName(
