@@ -36,6 +36,8 @@ FREQUENT_SHARE = 2000
 GROUP = 500
 #: Entries of a list that are read or skipped together.
 BLOCK = 256
+#: Bits of the filter on texts to compare, 8 MB; with many more documents than bits it passes most texts.
+FILTER_BITS = 1 << 26
 
 
 def _columns(names: str, arrays: list[np.ndarray]) -> pa.RecordBatch:
@@ -235,6 +237,17 @@ def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (a, b, common)], names=["a", "b", "overlap"])
 
 
+def _possibly_in(texts: DataFrame, needed: DataFrame) -> DataFrame:
+    """``texts`` without most of those whose ``doc_id`` is not in ``needed``, so that fewer are shuffled."""
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    listed = needed.select(bit.alias("bit")).groupBy(F.expr("bit div 32768").alias("block"))
+    # At most FILTER_BITS / 32768 rows of 4 KB each.
+    listed = F.broadcast(listed.agg(F.expr("bitmap_construct_agg(bit % 32768)").alias("bits")))
+    found = texts.withColumn("bit", bit).join(listed, F.expr("bit div 32768 = block"))
+    byte = "cast(conv(hex(substring(bits, cast(bit % 32768 div 8 as int) + 1, 1)), 16, 10) as int)"
+    return found.where(f"getbit({byte}, cast(bit % 8 as int)) = 1").select(texts.columns)
+
+
 def _compare(pairs: DataFrame, texts: DataFrame, samples: DataFrame) -> DataFrame:
     """``pairs`` of set ids with ``overlap``, from the texts of one document per set."""
     pairs = written(pairs, "set-pairs")
@@ -242,7 +255,7 @@ def _compare(pairs: DataFrame, texts: DataFrame, samples: DataFrame) -> DataFram
     members = pairs.join(parts, "a").select("a", F.pmod(F.hash("b"), F.col("parts")).alias("part"), F.col("b").alias("set_id"))
     leaders = members.select("a", "part", F.col("a").alias("set_id")).distinct()
     needed = written(members.unionByName(leaders).join(samples, "set_id"), "set-members")
-    full = needed.join(texts, "doc_id").select("a", "part", "set_id", "text")
+    full = needed.join(_possibly_in(texts, needed), "doc_id").select("a", "part", "set_id", "text")
     dealt = full.repartition("a", "part").sortWithinPartitions("a", "part", F.col("set_id") != F.col("a"))
     found = dealt.mapInArrow(_overlaps, "a long, b long, overlap long")
     return written(found.join(pairs, ["a", "b"]), "set-overlaps")
