@@ -6,7 +6,8 @@ equal anchors.  Neighbouring starts with one anchor form a passage, and
 only passages whose anchor occurs again can hold a repeated string.  Equal
 passages are counted once; those that differ go together into a collection
 whose Burrows-Wheeler order shows, by the prefixes that neighbours share,
-which of their strings occur twice.
+which of their strings occur twice.  An anchor with more passages than a
+collection gathers has its strings dealt one by one under their digests.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from cardwatch.llm.shingles import mix
 LENGTH, ANCHOR = 200, 32
 #: Starts of one passage at most; longer runs are cut, at places that depend on their content only.
 STARTS = 256
-#: Bytes that one collection gathers before its order is built.
+#: Bytes that one collection gathers before its order is built, and most bytes of one anchor's passages in it.
 COLLECTION = 1 << 20
 
 _RANDOM = np.random.Generator(np.random.PCG64(7)).integers(0, 1 << 63, 256 + 16, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -123,34 +124,56 @@ def _again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of the passages that each document row lists."""
+    """The bytes of the passages that each document row lists, or a digest for each string of those marked ``large``."""
+    types = [pa.int64(), pa.int64(), pa.int32(), pa.bool_(), pa.binary(), pa.binary()]
     for batch in batches:
-        rows = []
         for row, text, wanted in zip(batch.column("row").to_pylist(), batch.column("text"), batch.column("wanted").to_pylist()):
-            raw = (text.as_py() or "").encode()
-            rows += [(w["anchor"], row, w["first"], w["equal"], raw[w["first"] : w["first"] + w["n"] + LENGTH - 1]) for w in wanted]
-        types = [pa.int64(), pa.int64(), pa.int32(), pa.bool_(), pa.binary()]
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=["anchor", "row", "first", "equal", "bytes"])
+            raw, rows = (text.as_py() or "").encode(), []
+            for w in wanted:
+                first, stop = w["first"], w["first"] + w["n"]
+                if w["large"]:
+                    digests = [hashlib.blake2b(raw[k : k + LENGTH], digest_size=16).digest() for k in range(first, stop)]
+                    keys = np.frombuffer(b"".join(digests), np.int64)[::2].tolist()
+                    rows += [(key, row, k, w["equal"], d, None) for key, k, d in zip(keys, range(first, stop), digests)]
+                else:
+                    rows.append((w["anchor"], row, first, w["equal"], None, raw[first : stop + LENGTH - 1]))
+            names = ["key", "row", "first", "equal", "digest", "bytes"]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
 
 
 def _order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Build the order of whole anchors' passages, a collection at a time, and return the repeated starts of each."""
+    """The repeated starts of each passage and the single strings that repeat, from rows sorted by key and digest.
 
-    def solve(rows: list[tuple]) -> pa.RecordBatch:
-        found = repeated_starts([r[4] for r in rows], LENGTH)
-        out = [(r[1], r[2], len(f), np.packbits(f).tobytes()) for r, f in zip(rows, found) if not r[3] and f.any()]
+    Passages are put in order a collection of whole anchors at a time; of
+    single strings only neighbours are compared.
+    """
+
+    def table(out: list[tuple]) -> pa.RecordBatch:
         columns = zip(*out) if out else [[]] * 4
         types = [pa.int64(), pa.int32(), pa.int32(), pa.binary()]
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["row", "first", "n", "starts"])
 
+    def solve(rows: list[tuple]) -> pa.RecordBatch:
+        found = repeated_starts([r[5] for r in rows], LENGTH)
+        return table([(r[1], r[2], len(f), np.packbits(f).tobytes()) for r, f in zip(rows, found) if not r[3] and f.any()])
+
     held, size = [], 0
+    last, alone = None, False
     for batch in batches:
-        for row in zip(*(batch.column(c).to_pylist() for c in ("anchor", "row", "first", "equal", "bytes"))):
+        single = []
+        for row in zip(*(batch.column(c).to_pylist() for c in ("key", "row", "first", "equal", "digest", "bytes"))):
+            if row[4] is not None:
+                same = last is not None and last[4] == row[4]
+                single += [(r[1], r[2], 1, None) for r in ([last, row] if alone else [row]) if same and not r[3]]
+                last, alone = row, not same
+                continue
             if size > COLLECTION and row[0] != held[-1][0]:
                 yield solve(held)
                 held, size = [], 0
             held.append(row)
-            size += len(row[4])
+            size += len(row[5])
+        if single:
+            yield table(single)
     if held:
         yield solve(held)
 
@@ -177,6 +200,24 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
+def _compared(texts: DataFrame, again: DataFrame) -> DataFrame:
+    """What has to be compared under each key: whole passages, or the strings of an anchor that has too many."""
+    size = F.sum(F.when(F.col("leads"), F.col("n") + LENGTH - 1))
+    unsettled = again.groupBy("anchor").agg(size.alias("size"), F.bool_or(~F.col("equal")).alias("open")).where("open")
+    wanted = again.where("leads").join(unsettled.select("anchor", (F.col("size") > COLLECTION).alias("large")), "anchor")
+    wanted = wanted.groupBy("row").agg(F.collect_list(F.struct("anchor", "first", "n", "equal", "large")).alias("wanted"))
+    return texts.join(wanted, "row").select("row", "text", "wanted").mapInArrow(
+        _cut, "key long, row long, first int, equal boolean, digest binary, bytes binary"
+    )
+
+
+def _passages_again(texts: DataFrame) -> DataFrame:
+    """Passages of ``texts`` whose anchor occurs again."""
+    found = texts.select("row", "text").mapInArrow(_find_passages, "anchor long, content long, row long, first int, n int, twice boolean")
+    dealt = found.repartition("anchor").sortWithinPartitions("anchor", "content")
+    return written(dealt.mapInArrow(_again, "anchor long, row long, first int, n int, equal boolean, leads boolean"), "passages")
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept``, the bytes that remain.
 
@@ -188,17 +229,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     # Rows are numbered by content, so that a repeated computation finds the same numbers.
     row = F.xxhash64("doc_id", "text")
     texts = texts.withColumn("row", row)
-    found = texts.select("row", "text").mapInArrow(_find_passages, "anchor long, content long, row long, first int, n int, twice boolean")
-    dealt = found.repartition("anchor").sortWithinPartitions("anchor", "content")
-    again = written(dealt.mapInArrow(_again, "anchor long, row long, first int, n int, equal boolean, leads boolean"), "passages")
-
-    unsettled = again.where(~F.col("equal")).select("anchor").distinct()
-    wanted = again.where("leads").join(unsettled, "anchor", "left_semi")
-    wanted = wanted.groupBy("row").agg(F.collect_list(F.struct("anchor", "first", "n", "equal")).alias("wanted"))
-    parts = texts.join(wanted, "row").select("row", "text", "wanted").mapInArrow(
-        _cut, "anchor long, row long, first int, equal boolean, bytes binary"
-    )
-    dealt = parts.repartition("anchor").sortWithinPartitions("anchor")
+    again = _passages_again(texts)
+    dealt = _compared(texts, again).repartition("key").sortWithinPartitions("key", "digest")
     starts = dealt.mapInArrow(_order, "row long, first int, n int, starts binary")
     whole = again.where("equal").select("row", "first", "n", F.lit(None).cast("binary").alias("starts"))
     repeats = written(starts.unionByName(whole), "repeats").groupBy("row").agg(F.collect_list(F.struct("first", "n", "starts")).alias("repeats"))
