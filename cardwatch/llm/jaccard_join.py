@@ -59,10 +59,10 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per document its set id and size, then the shingles frequent in this task with their counts."""
     counts, docs = Counter(), 0
     for batch in batches:
-        sets = [text_shingles(t.as_py()) for t in batch.column(1)]
+        sets = [text_shingles(t.as_py()) for t in batch.column("text")]
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array([_set_id(s) for s in sets], pa.int64()), pa.array(map(len, sets), pa.int64()), pa.nulls(len(sets), pa.int64())],
-            names=["doc_id", "set_id", "n", "shingle"],
+            [*batch.select(["doc_id", "key"]), pa.array([_set_id(s) for s in sets], pa.int64()), pa.array(map(len, sets), pa.int64()), pa.nulls(len(sets), pa.int64())],
+            names=["doc_id", "key", "set_id", "n", "shingle"],
         )
         docs += len(sets)
         for k in range(0, len(sets), 2000):
@@ -76,7 +76,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingle, count = (np.array(x, np.uint64) for x in zip(*rows))
         none = pa.nulls(len(rows), pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [none, none, pa.array(count.astype(np.int64)), pa.array(shingle.view(np.int64))], names=["doc_id", "set_id", "n", "shingle"]
+            [none, none, none, pa.array(count.astype(np.int64)), pa.array(shingle.view(np.int64))], names=["doc_id", "key", "set_id", "n", "shingle"]
         )
 
 
@@ -218,13 +218,17 @@ def _linked(overlap: Column) -> Column:
 
 def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Common shingles of each group's first set, whose row leads, with every other set of the group."""
-    group = first = None
+    group = first = last = None
     for batch in batches:
         a, b, common = [], [], []
         for key, part, set_id, text in zip(*(batch.column(c) for c in ("a", "part", "set_id", "text"))):
-            key, set_id, found = key.as_py(), set_id.as_py(), text_shingles(text.as_py())
-            if (key, part.as_py()) != group:
-                group, first = (key, part.as_py()), None
+            key, part, set_id = key.as_py(), part.as_py(), set_id.as_py()
+            # Rows that repeat an id and a text come with equal keys; one of them is enough.
+            if (key, part, set_id) == last:
+                continue
+            last, found = (key, part, set_id), text_shingles(text.as_py())
+            if (key, part) != group:
+                group, first = (key, part), None
             if set_id == key:
                 first = found
                 continue
@@ -238,8 +242,8 @@ def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _possibly_in(texts: DataFrame, needed: DataFrame) -> DataFrame:
-    """``texts`` without most of those whose ``doc_id`` is not in ``needed``, so that fewer are shuffled."""
-    bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    """``texts`` without most of those whose ``key`` is not in ``needed``, so that fewer are shuffled."""
+    bit = F.pmod(F.xxhash64("key"), F.lit(FILTER_BITS))
     listed = needed.select(bit.alias("bit")).groupBy(F.expr("bit div 32768").alias("block"))
     # At most FILTER_BITS / 32768 rows of 4 KB each.
     listed = F.broadcast(listed.agg(F.expr("bitmap_construct_agg(bit % 32768)").alias("bits")))
@@ -254,9 +258,9 @@ def _compare(pairs: DataFrame, texts: DataFrame, samples: DataFrame) -> DataFram
     parts = pairs.groupBy("a").agg(F.ceil(F.count("*") / GROUP).alias("parts"))
     members = pairs.join(parts, "a").select("a", F.pmod(F.hash("b"), F.col("parts")).alias("part"), F.col("b").alias("set_id"))
     leaders = members.select("a", "part", F.col("a").alias("set_id")).distinct()
-    needed = written(members.unionByName(leaders).join(samples, "set_id"), "set-members")
-    full = needed.join(_possibly_in(texts, needed), "doc_id").select("a", "part", "set_id", "text")
-    dealt = full.repartition("a", "part").sortWithinPartitions("a", "part", F.col("set_id") != F.col("a"))
+    needed = written(members.unionByName(leaders).join(samples.select("set_id", "key"), "set_id"), "set-members")
+    full = needed.join(_possibly_in(texts, needed), "key").select("a", "part", "set_id", "text")
+    dealt = full.repartition("a", "part").sortWithinPartitions("a", "part", F.col("set_id") != F.col("a"), "set_id")
     found = dealt.mapInArrow(_overlaps, "a long, b long, overlap long")
     return written(found.join(pairs, ["a", "b"]), "set-overlaps")
 
@@ -283,13 +287,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     there are.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    described = written(texts.mapInArrow(_describe, "doc_id long, set_id long, n long, shingle long"), "shingle-sets")
+    # Ids may be null or repeated, so texts are fetched by a hash of the row.
+    texts = texts.withColumn("key", F.xxhash64("doc_id", "text"))
+    described = written(texts.mapInArrow(_describe, "doc_id long, key long, set_id long, n long, shingle long"), "shingle-sets")
     sets = described.where(F.col("shingle").isNull()).drop("shingle")
     total = sets.count()
     often = described.where(F.col("shingle").isNotNull()).groupBy("shingle").agg(F.sum("n").alias("n"))
     # Bounded: a shingle in one of FREQUENT_SHARE documents, so FREQUENT_SHARE times the mean set size.
     frequent = often.where(F.col("n") * FREQUENT_SHARE > total).select("shingle").toPandas()["shingle"].to_numpy(np.int64)
-    samples = written(sets.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "set-samples")
+    samples = written(sets.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.min("key").alias("key")), "set-samples")
 
     index = texts.select("text").mapInArrow(_indexer(np.sort(frequent.view(np.uint64))), "shingle long, set_id long, n int")
     dealt = index.repartition("shingle").sortWithinPartitions("shingle", "set_id")
