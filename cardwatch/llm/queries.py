@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.llm import bpe, exact_dedup, jaccard_join, mixing, passages, quality, substring_dedup, token_files, url_filter, warc_store
+from cardwatch.llm import bpe, exact_dedup, jaccard_join, mixing, passages, quality, substring_dedup, token_files, url_filter, vector_codes, warc_store
 from cardwatch.llm.scratch import read_table
 from cardwatch.sources.store import new_folder
 
@@ -87,3 +88,13 @@ def remove_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fuzzy_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages that documents share with small changes."""
     return passages.shared_passages(read_table(spark, tables_dir, "documents"))
+
+
+def code_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding's code and squared error, that of all with its label, and a digest of the codebooks."""
+    coded, codebooks = vector_codes.fit_codes(read_table(spark, tables_dir, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.reshape(-1).tolist())).encode()).hexdigest()
+    labels = coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )

@@ -116,3 +116,46 @@ def url_verdict(url: str | None, rules: list[tuple], default: str = "allow") ->
         host = "".join(c.lower() if "A" <= c <= "Z" else c for c in host)
     fits = [(len(h + p), h + p, v) for h, p, v in rules if (host == h or host.endswith("." + h)) and path.startswith(p)]
     return (host, path, *(max(fits)[1:] if fits else (None, default)))
+
+
+def one_edit_apart(a: str, b: str) -> bool:
+    """One code point inserted, deleted or replaced turns ``a`` into ``b``."""
+    if len(a) > len(b):
+        a, b = b, a
+    same = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
+    return a != b and a[same + (len(a) == len(b)) :] == b[same + 1 :]
+
+
+def spellings(words: list[str | None], shortest: int = 7, least: int = 2, ratio: int = 10) -> dict:
+    """Per word: form, root, n, near words and the form's n, comparing all pairs."""
+    n = {w: c for w, c in Counter(words).items() if w is not None and len(w) >= shortest and c >= least}
+    near = {w: [v for v in n if one_edit_apart(w, v)] for w in n}
+    best = {w: min(vs, key=lambda v: (-n[v], v)) for w, vs in near.items() if vs}
+    form = {w: v for w, v in best.items() if n[v] >= ratio * n[w]}
+    out = {}
+    for w in n:
+        root = w
+        while root in form:
+            root = form[root]
+        out[w] = (form.get(w), root, n[w], len(near[w]), n.get(form.get(w)))
+    return out
+
+
+def vector_codes(rows: list[tuple], parts: int, size: int, rounds: int, scale: int = 4096) -> tuple[dict, list]:
+    """Per id: code and squared error, with the codebooks, by full searches in whole numbers."""
+    kept = {k: [int(np.floor(scale * float(x))) for x in v] for k, v in rows if v is not None and all(x is not None and np.isfinite(x) for x in v)}
+    width = len(next(iter(kept.values()))) // parts
+    cut = {k: [v[p * width : (p + 1) * width] for p in range(parts)] for k, v in kept.items()}
+    books = [[cut[k][p] for k in sorted(cut)[:size]] for p in range(parts)]
+
+    def nearest(x: list[int], book: list[list[int]]) -> tuple[int, int]:
+        return min((sum((a - b) ** 2 for a, b in zip(x, y)), e) for e, y in enumerate(book))
+
+    for _ in range(rounds):
+        for p, book in enumerate(books):
+            groups = defaultdict(list)
+            for v in cut.values():
+                groups[nearest(v[p], book)[1]].append(v[p])
+            books[p] = [[sum(c) // len(groups[e]) for c in zip(*groups[e])] if e in groups else y for e, y in enumerate(book)]
+    found = {k: [nearest(x, books[p]) for p, x in enumerate(v)] for k, v in cut.items()}
+    return {k: (bytes(e for _, e in v), sum(d for d, _ in v)) for k, v in found.items()}, books
