@@ -1,25 +1,20 @@
 """k-nearest-neighbour search within one class, exact or approximate.
 
-The search never emits all pairs of the input or of any unbounded group:
-
-1. **Copies are collapsed.**  Rows with equal feature vectors become one
-   distinct vector with its copy count and its ``k + 1`` smallest row ids,
-   computed in two salted stages so a vector repeated by a third of all
-   rows is still spread over many tasks.  Copies are each other's nearest
-   neighbours at distance 0.
-2. **Candidates come from bounded blocks.**  Each distinct vector is
-   projected onto a few seeded random unit directions; per direction the
-   projections are cut into equal-frequency blocks of about ``block_rows``
-   vectors, and pairs are formed only inside a block, so the work per
-   block is bounded.  The ``k`` nearest candidates per vector are kept.
-   This is the approximate search.
-3. **The exact search verifies.**  The candidates give each vector a radius
-   ``R`` within which its true neighbours must lie.  Because a projection
-   onto a unit vector never lengthens a difference, every vector within
-   ``R`` has all its projections within ``R``; a band join over the
-   blocks of the first projection, filtered by all projections, finds each
-   of them, and the exact ``k`` nearest are taken from that set.  Work is
-   spread over (vector, block) pairs rather than collected in one group.
+Equal vectors are searched as one.  Distinct vectors are dealt into cells of
+bounded size, and tasks compare a cell with a cell as matrices; only the
+``k`` nearest of each vector leave a task.
+
+**Exact search.**  Each cell is compared with itself, which bounds how far a
+vector's neighbours can be, then with every other cell.  Within a pair of
+cells vectors lie in small blocks, nearby ones together, and blocks whose
+bounding boxes are farther apart than the worst neighbour found are skipped.
+The work grows with the square of the number of vectors.
+
+**Approximate search.**  A graph of near vectors is improved in rounds:
+neighbours of one vector are likely each other's neighbours, so each vector's
+neighbourhood is compared with itself.  A vector that very many list as their
+neighbour has its neighbourhood split, so groups stay bounded.  The work grows
+in proportion to the number of vectors.
 
 Order among equal distances goes to the smaller neighbour id.  A row never
 lists itself; copies of its record are listed at distance 0.
@@ -27,211 +22,245 @@ lists itself; copies of its record are listed at distance 0.
 
 from __future__ import annotations
 
-import math
+import itertools
+from collections.abc import Iterator
 
 import numpy as np
-from pyspark.ml.feature import QuantileDiscretizer
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.schema import SEED
+from cardwatch.sources.store import ensure_checkpoint_dir
 
-SALTS = 1024
-MAX_BLOCKS = 100_000
+# Vectors of one cell, of one block within it, and of a group of the first graph.
+CELL = 8192
+BLOCK = 256
+START = 1024
+# Neighbours that the graph keeps, members compared at once, and what each gains from one group.
+LINKS = 16
+GROUP = 100
+GAIN = 5
+# The graph is done when a round changes less than this share of its links.
+SETTLED = 0.05
+ROUNDS = 12
 
+PAIRS = "q long, c long, d2 double"
 
-def _dot(arr: str, w: np.ndarray) -> Column:
-    """``sum(arr[i] * w[i])`` as one SQL expression."""
-    return F.expr(" + ".join(f"`{arr}`[{i}] * {float(w[i])!r}D" for i in range(len(w))))
 
+def distinct_vectors(points: DataFrame, keep: int) -> DataFrame:
+    """One row per distinct vector: ``f``, ``ids`` (its ``keep`` least row ids) and ``vid`` (the least).
 
-def squared_distance(a: str, b: str, dim: int) -> Column:
-    """Squared Euclidean distance of two ``array<double>`` columns, by name."""
-    terms = [f"(`{a}`[{i}] - `{b}`[{i}]) * (`{a}`[{i}] - `{b}`[{i}])" for i in range(dim)]
-    return F.expr(" + ".join(terms))
+    The rank limit is applied before the shuffle, so a vector repeated by very
+    many rows brings ``keep`` rows from each task at most.
+    """
+    rank = F.row_number().over(Window.partitionBy("f").orderBy("row_id"))
+    least = points.withColumn("_rank", rank).where(F.col("_rank") <= keep)
+    return least.groupBy("f").agg(F.array_sort(F.collect_list("row_id")).alias("ids")).withColumn("vid", F.col("ids")[0])
 
 
-def _directions(dim: int, count: int, seed: int) -> np.ndarray:
-    rng = np.random.default_rng(seed)
-    w = rng.standard_normal((count, dim))
-    return w / np.linalg.norm(w, axis=1, keepdims=True)
+def _matrix(column: pa.ChunkedArray) -> np.ndarray:
+    flat = column.combine_chunks()
+    return flat.flatten().to_numpy(zero_copy_only=False).reshape(len(flat), -1)
 
 
-def distinct_vectors(points: DataFrame, keep: int, vec: str = "f") -> DataFrame:
-    """One row per distinct vector: ``f``, ``vid`` (least id), ``cnt``, ``ids``.
+def _blocks(x: np.ndarray) -> list[np.ndarray]:
+    """Row numbers in blocks of at most ``BLOCK``, halving the widest dimension of larger ones."""
+    waiting, blocks = [np.arange(len(x))], []
+    while waiting:
+        at = waiting.pop()
+        if len(at) <= BLOCK:
+            blocks.append(at)
+            continue
+        widest = np.argmax(np.ptp(x[at], axis=0))
+        order = np.argpartition(x[at, widest], len(at) // 2)
+        waiting += [at[order[: len(at) // 2]], at[order[len(at) // 2 :]]]
+    return blocks
 
-    ``ids`` holds the ``keep`` smallest row ids of the vector's copies.
-    """
-    salted = points.withColumn("_s", F.pmod(F.xxhash64("row_id"), F.lit(SALTS)))
-    part = salted.groupBy(vec, "_s").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.slice(F.array_sort(F.collect_list("row_id")), 1, keep).alias("_ids"),
-    )
-    return part.groupBy(vec).agg(
-        F.sum("_n").alias("cnt"),
-        F.slice(F.array_sort(F.flatten(F.collect_list("_ids"))), 1, keep).alias("ids"),
-    ).withColumn("vid", F.col("ids")[0])
-
-
-def _blocked(dv: DataFrame, col: str, out: str, blocks: int, seed: int):
-    if blocks <= 1:
-        return dv.withColumn(out, F.lit(0.0)), None
-    model = QuantileDiscretizer(
-        numBuckets=blocks,
-        inputCol=col,
-        outputCol=out,
-        relativeError=min(0.001, 1.0 / (4.0 * blocks)),
-    ).fit(dv)
-    return model.transform(dv), model
-
-
-def _top(pairs: DataFrame, k: int) -> DataFrame:
-    """Per query vector, the ``k`` nearest candidate vectors by (d2, vid)."""
-    return pairs.groupBy("q").agg(
-        F.slice(
-            F.array_sort(F.collect_set(F.struct("d2", "c", "ccnt", "cids"))), 1, k
-        ).alias("nbrs")
-    )
 
+def _first_of_each(q: np.ndarray, c: np.ndarray, d2: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """The ``k`` nearest per ``q`` by (distance, id), with their ranks from 0."""
+    order = np.lexsort((c, d2, q))
+    q, c, d2 = q[order], c[order], d2[order]
+    rank = np.arange(len(q)) - np.searchsorted(q, q)
+    kept = rank < k
+    return q[kept], c[kept], d2[kept], rank[kept]
 
-def _pairs_in_blocks(dv: DataFrame, blk: str, dim: int) -> DataFrame:
-    left = dv.select(F.col("vid").alias("q"), F.col("f").alias("qf"), F.col(blk).alias("_blk"))
-    right = dv.select(
-        F.col("vid").alias("c"),
-        F.col("f").alias("cf"),
-        F.col("cnt").alias("ccnt"),
-        F.col("ids").alias("cids"),
-        F.col(blk).alias("_blk"),
-    )
-    return (
-        left.join(right, "_blk")
-        .filter(F.col("q") != F.col("c"))
-        .select("q", "c", "ccnt", "cids", squared_distance("qf", "cf", dim).alias("d2"))
-    )
 
+def closest(q_ids: np.ndarray, q: np.ndarray, limit: np.ndarray, c_ids: np.ndarray, c: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """Up to ``k`` nearest of ``c`` for each of ``q`` within its squared ``limit``: ids of both, squared distance.
 
-def _expand(points: DataFrame, dv: DataFrame, nbrs: DataFrame, k: int) -> DataFrame:
-    """Turn per-vector neighbour vectors into per-row neighbour ids."""
-    per_vec = dv.select("f", "vid", "ids").join(nbrs, F.col("vid") == F.col("q"), "left")
-    own = F.transform("ids", lambda i: F.struct(F.lit(0.0).alias("d2"), i.alias("id")))
-    other = F.flatten(
-        F.transform(
-            F.coalesce(F.col("nbrs"), F.array()),
-            lambda n: F.transform(n["cids"], lambda i: F.struct(n["d2"].alias("d2"), i.alias("id"))),
-        )
-    )
-    per_vec = per_vec.select("f", F.concat(own, other).alias("_cands"))
-    rows = points.join(per_vec, "f")
-    top = F.slice(
-        F.array_sort(F.filter("_cands", lambda e: e["id"] != F.col("row_id"))), 1, k
-    )
-    return rows.select("row_id", F.posexplode(top).alias("_pos", "_e")).select(
-        "row_id",
-        (F.col("_pos") + 1).cast("int").alias("rank"),
-        F.col("_e.id").alias("neighbour_id"),
-        F.sqrt(F.col("_e.d2")).alias("distance"),
-    )
-
-
-def nearest_neighbours(
-    points: DataFrame,
-    k: int = 5,
-    exact: bool = True,
-    dim: int | None = None,
-    block_rows: int = 256,
-    projections: int = 6,
-    seed: int = SEED,
-) -> DataFrame:
+    Matrix products tell which pairs may be near enough; those are measured exactly.
+    """
+    blocks = _blocks(c)
+    low, high = (np.array([f(c[at], axis=0) for at in blocks]) for f in (np.min, np.max))
+    length = (c * c).sum(axis=1)
+    out = []
+    for rows in _blocks(q):
+        x, worst = q[rows], limit[rows].copy()
+        size = (x * x).sum(axis=1)
+        best = tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.float64))
+        apart = (np.maximum(0, np.maximum(low - x.max(axis=0), x.min(axis=0) - high)) ** 2).sum(axis=1)
+        for b in np.argsort(apart, kind="stable"):
+            if apart[b] > worst.max() * (1 + 1e-9):
+                break
+            at = blocks[b]
+            total = size[:, None] + length[at]
+            rough = total - 2 * x @ c[at].T
+            # A vector may meet itself, so the k nearest others are among the first k + 1.
+            far = worst if len(at) <= k + 1 else np.minimum(worst, np.partition(rough, k, axis=1)[:, k])
+            i, j = np.nonzero((rough <= far[:, None] + 2e-9 * total) & (q_ids[rows][:, None] != c_ids[at]))
+            d2 = ((x[i] - c[at[j]]) ** 2).sum(axis=1)
+            near = d2 <= worst[i]
+            found = i[near], c_ids[at[j[near]]], d2[near]
+            *best, rank = _first_of_each(*map(np.concatenate, zip(best, found)), k)
+            last = rank == k - 1
+            worst[best[0][last]] = np.minimum(worst[best[0][last]], best[2][last])
+        out.append((q_ids[rows[best[0]]], best[1], best[2]))
+    return tuple(map(np.concatenate, zip(*out)))
+
+
+def _table(found: tuple[np.ndarray, ...]) -> pa.Table:
+    return pa.table(dict(zip(("q", "c", "d2"), map(pa.array, found))))
+
+
+def _nearest(pairs: DataFrame, k: int) -> DataFrame:
+    """The ``k`` nearest of each ``q``; pairs found several times count once.  The limit applies before the shuffle."""
+    order = Window.partitionBy("q").orderBy("d2", "c")
+    return pairs.withColumn("_rank", F.dense_rank().over(order)).where(F.col("_rank") <= k).drop("_rank").dropDuplicates(["q", "c"])
+
+
+def exact_neighbours(vectors: DataFrame, k: int, cell: int = CELL) -> DataFrame:
+    """The ``k`` nearest vectors of each: ``q, c, d2``, for distinct vectors ``vid, f``."""
+    cells = -(-vectors.count() // cell) or 1
+    own = vectors.select("vid", "f", F.pmod(F.xxhash64("vid"), F.lit(cells)).cast("int").alias("cell"))
+
+    def within(table: pa.Table) -> pa.Table:
+        ids, x = table["vid"].to_numpy(), _matrix(table["f"])
+        return _table(closest(ids, x, np.full(len(ids), np.inf), ids, x, k))
+
+    near = own.groupBy("cell").applyInArrow(within, PAIRS)
+    if cells == 1:
+        return near
+    near = near.checkpoint()
+    # Fewer than k neighbours within the own cell set no limit.
+    limits = near.groupBy("q").agg(F.when(F.count("*") == k, F.max("d2")).alias("far"))
+    asking = own.join(limits, own["vid"] == limits["q"], "left").select("vid", "f", "cell", F.coalesce("far", F.lit(float("inf"))).alias("far"))
+    others = F.explode(F.sequence(F.lit(0), F.lit(cells - 1)))
+    asking = asking.select("*", others.alias("other")).where("cell != other").groupBy("cell", "other")
+    asked = own.select(F.col("vid").alias("to"), F.col("f").alias("y"), F.col("cell").alias("other"), others.alias("cell"))
+    asked = asked.where("cell != other").groupBy("cell", "other")
+
+    def between(left: pa.Table, right: pa.Table) -> pa.Table:
+        if not len(left) or not len(right):
+            return _table((np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)))
+        sides = left["vid"].to_numpy(), _matrix(left["f"]), left["far"].to_numpy(), right["to"].to_numpy(), _matrix(right["y"])
+        return _table(closest(*sides, k))
+
+    return _nearest(near.unionByName(asking.cogroup(asked).applyInArrow(between, PAIRS)), k)
+
+
+def _compare_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each member of a group, up to ``GAIN`` others nearer than its farthest neighbour so far.
+
+    Rows come sorted by group; groups are small, so one that goes on in the next batch waits for it.
+    """
+    rest = None
+    for batch in itertools.chain(batches, [None]):
+        table = rest if batch is None else pa.Table.from_batches([batch]) if rest is None else pa.concat_tables([rest, pa.Table.from_batches([batch])])
+        if table is None or not len(table):
+            continue
+        hub, part, ids, far = (table[c].to_numpy() for c in ("hub", "part", "vid", "far"))
+        x = _matrix(table["f"])
+        starts = np.flatnonzero(np.r_[True, (hub[1:] != hub[:-1]) | (part[1:] != part[:-1])])
+        ends = np.r_[starts[1:], len(hub)]
+        if batch is not None:
+            rest = table[int(starts[-1]) :]
+            starts, ends = starts[:-1], ends[:-1]
+        found = [closest(ids[a:b], x[a:b], far[a:b], ids[a:b], x[a:b], GAIN) for a, b in zip(starts, ends) if b - a > 1]
+        if found:
+            yield from _table(tuple(map(np.concatenate, zip(*found)))).to_batches()
+
+
+def _runs(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """The rows of a task in order, ``size`` at a time."""
+    held = None
+    for batch in batches:
+        held = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
+        while len(held) >= 2 * size:
+            yield held[:size]
+            held = held[size:]
+    if held is not None and len(held):
+        yield held
+
+
+def _first_graph(vectors: DataFrame, links: int, seed: int) -> DataFrame:
+    """Near vectors among those next to each other along one of two random directions."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in _runs(batches, START):
+            ids, x = run["vid"].to_numpy(), _matrix(run["f"])
+            yield from _table(closest(ids, x, np.full(len(ids), np.inf), ids, x, links)).to_batches()
+
+    first = vectors.select(F.size("f").alias("n")).first()
+    rng = np.random.default_rng(seed)
+    parts = []
+    for _ in range(2):
+        direction = rng.normal(size=first["n"] if first else 1).tolist()
+        along = F.expr(" + ".join(f"f[{i}] * {w!r}D" for i, w in enumerate(direction))).alias("along")
+        placed = vectors.select("vid", "f", along).repartitionByRange("along").sortWithinPartitions("along")
+        parts.append(placed.select("vid", "f").mapInArrow(compare, PAIRS))
+    return _nearest(parts[0].unionByName(parts[1]), links)
+
+
+def approximate_neighbours(vectors: DataFrame, k: int, seed: int = SEED) -> DataFrame:
+    """Nearly always the ``k`` nearest vectors of each: ``q, c, d2``, for distinct vectors ``vid, f``."""
+    links = max(LINKS, 2 * k)
+    total = vectors.count()
+    graph = _first_graph(vectors, links, seed).checkpoint()
+    for _ in range(ROUNDS):
+        ends = graph.select(F.col("q").alias("hub"), F.col("c").alias("member"))
+        members = ends.unionByName(graph.select(F.col("c").alias("hub"), F.col("q").alias("member")))
+        members = members.unionByName(vectors.select(F.col("vid").alias("hub"), F.col("vid").alias("member"))).distinct()
+        counts = members.groupBy("hub").agg(F.ceil(F.count("*") / GROUP).alias("parts"))
+        part = F.pmod(F.xxhash64("member", "hub"), F.col("parts")).alias("part")
+        limits = graph.groupBy("q").agg(F.when(F.count("*") == links, F.max("d2")).alias("far"))
+        known = vectors.join(limits, vectors["vid"] == limits["q"], "left").select("vid", "f", F.coalesce("far", F.lit(float("inf"))).alias("far"))
+        grouped = members.join(counts, "hub").select("hub", part, F.col("member").alias("vid")).join(known, "vid")
+        found = grouped.repartition("hub", "part").sortWithinPartitions("hub", "part").mapInArrow(_compare_groups, PAIRS)
+        better = _nearest(graph.unionByName(found), links).checkpoint()
+        new = better.join(graph, ["q", "c"], "left_anti").count()
+        graph = better
+        if new < SETTLED * links * total:
+            break
+    return _nearest(graph, k)
+
+
+def nearest_neighbours(points: DataFrame, k: int = 5, exact: bool = True, cell: int = CELL, seed: int = SEED) -> DataFrame:
     """The ``k`` nearest other rows of each row: ``row_id, rank, neighbour_id, distance``.
 
-    ``points`` has ``row_id`` and ``f`` (an ``array<double>`` of length
-    ``dim``).  With ``exact`` the result is the true ``k`` nearest (ties to
-    the smaller id); otherwise the candidate search alone is returned.
+    ``points`` has ``row_id`` and ``f``, an ``array<double>`` of one length
+    throughout.  With ``exact`` the result is the true ``k`` nearest (ties to
+    the smaller id); otherwise about one neighbour in twenty or fewer may be
+    replaced by one slightly farther away.  Distances are exact either way.
     """
-    if dim is None:
-        dim = len(points.select("f").first()["f"])
+    ensure_checkpoint_dir(points.sparkSession)
     points = points.select("row_id", "f")
-    dv = distinct_vectors(points, k + 1).cache()
-    distinct = dv.count()
-    blocks = min(MAX_BLOCKS, max(1, math.ceil(distinct / block_rows)))
-    w = _directions(dim, projections, seed)
-    dv = dv.withColumns({f"p{t}": _dot("f", w[t]) for t in range(projections)})
-    models = {}
-    for t in range(projections):
-        dv, models[t] = _blocked(dv, f"p{t}", f"b{t}", blocks, seed)
-    dv = dv.cache()
-    pairs = None
-    for t in range(projections if blocks > 1 else 1):
-        p = _pairs_in_blocks(dv, f"b{t}", dim)
-        pairs = p if pairs is None else pairs.unionByName(p)
-    nbrs = _top(pairs, k)
-    if exact and blocks > 1:
-        # With one block every pair was compared, so the candidates are exact.
-        nbrs = _verify(dv, nbrs, models.get(0), k, dim, projections)
-    return _expand(points, dv, nbrs, k)
-
-
-def _verify(dv: DataFrame, approx: DataFrame, model, k: int, dim: int, projections: int) -> DataFrame:
-    """Exact neighbour vectors: all vectors within each vector's radius."""
-    need = F.lit(k) - (F.col("cnt") - F.lit(1))
-
-    def step(acc, n):
-        total = acc["cum"] + n["ccnt"]
-        return F.struct(
-            total.alias("cum"),
-            F.coalesce(acc["r2"], F.when(total >= acc["need"], n["d2"])).alias("r2"),
-            acc["need"].alias("need"),
-        )
-
-    start = F.struct(
-        F.lit(0).cast("long").alias("cum"),
-        F.lit(None).cast("double").alias("r2"),
-        need.cast("long").alias("need"),
-    )
-    radius = (
-        dv.join(approx, F.col("vid") == F.col("q"), "left")
-        .withColumn("_need", need)
-        .filter(F.col("_need") > 0)
-        .withColumn("_acc", F.aggregate(F.coalesce("nbrs", F.array()), start, step))
-        .withColumn(
-            "R",
-            F.coalesce(F.sqrt(F.col("_acc.r2")), F.lit(float("inf"))),
-        )
+    vectors = distinct_vectors(points, k + 1).checkpoint()
+    known = vectors.select("vid", "f")
+    near = exact_neighbours(known, k, cell) if exact else approximate_neighbours(known, k, seed)
+    named = near.join(vectors.select(F.col("vid").alias("c"), "ids"), "c")
+    entry = F.transform("ids", lambda i: F.struct(F.col("d2").alias("d2"), i.alias("id")))
+    listed = named.groupBy("q").agg(F.flatten(F.collect_list(entry)).alias("others"))
+    copies = F.transform("ids", lambda i: F.struct(F.lit(0.0).alias("d2"), i.alias("id")))
+    full = vectors.join(listed, vectors["vid"] == listed["q"], "left").select(
+        "f", F.array_sort(F.concat(copies, F.coalesce("others", F.array()))).alias("listed")
     )
-    slack = F.col("R") * F.lit(1e-9) + F.lit(1e-12)
-    band = radius.withColumn("_lo", F.col("p0") - F.col("R") - slack).withColumn(
-        "_hi", F.col("p0") + F.col("R") + slack
-    )
-    if model is not None:
-        lo = model.setInputCol("_lo").setOutputCol("_blo").transform(band)
-        band = model.setInputCol("_hi").setOutputCol("_bhi").transform(lo)
-        model.setInputCol("p0").setOutputCol("b0")
-    else:
-        band = band.withColumn("_blo", F.lit(0.0)).withColumn("_bhi", F.lit(0.0))
-    queries = band.select(
-        F.col("vid").alias("q"),
-        F.col("f").alias("qf"),
-        "R",
-        *[F.col(f"p{t}").alias(f"qp{t}") for t in range(projections)],
-        F.explode(F.sequence(F.col("_blo").cast("int"), F.col("_bhi").cast("int"))).alias("_blk"),
-    )
-    members = dv.select(
-        F.col("vid").alias("c"),
-        F.col("f").alias("cf"),
-        F.col("cnt").alias("ccnt"),
-        F.col("ids").alias("cids"),
-        F.col("b0").cast("int").alias("_blk"),
-        *[F.col(f"p{t}").alias(f"cp{t}") for t in range(projections)],
-    )
-    tol = F.col("R") + F.col("R") * F.lit(1e-9) + F.lit(1e-12)
-    cond = F.col("q") != F.col("c")
-    for t in range(projections):
-        cond = cond & (F.abs(F.col(f"qp{t}") - F.col(f"cp{t}")) <= tol)
-    found = (
-        queries.join(members, "_blk")
-        .filter(cond)
-        .select("q", "c", "ccnt", "cids", "R", squared_distance("qf", "cf", dim).alias("d2"))
-        .filter(F.sqrt("d2") <= F.col("R") * (F.lit(1.0) + F.lit(1e-9)) + F.lit(1e-12))
-        .drop("R")
+    # An inner join on the vector: adaptive execution splits a vector that very many rows repeat.
+    top = F.slice(F.filter("listed", lambda e: e["id"] != F.col("row_id")), 1, k)
+    return points.join(full, "f").select("row_id", F.posexplode(top).alias("_at", "_e")).select(
+        "row_id",
+        (F.col("_at") + 1).cast("int").alias("rank"),
+        F.col("_e.id").alias("neighbour_id"),
+        F.sqrt("_e.d2").alias("distance"),
     )
-    return _top(found, k)

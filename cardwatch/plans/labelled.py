@@ -172,12 +172,12 @@ def _minority_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def minority_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact five nearest fraud training rows of each fraud training row."""
-    return nearest_neighbours(_minority_points(spark, tables_dir), k=5, exact=True, dim=len(FEATURES))
+    return nearest_neighbours(_minority_points(spark, tables_dir), k=5, exact=True)
 
 
 def approx_minority_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Five near fraud training rows from the bounded-block candidate search."""
-    return nearest_neighbours(_minority_points(spark, tables_dir), k=5, exact=False, dim=len(FEATURES))
+    """Five near fraud training rows of each, from the neighbour graph."""
+    return nearest_neighbours(_minority_points(spark, tables_dir), k=5, exact=False)
 
 
 def oversampled(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
@@ -186,8 +186,11 @@ def oversampled(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataF
 
 
 def balanced_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Training rows per class after rebalancing."""
-    return class_distribution(oversampled(spark, tables_dir))
+    """Training rows per class after rebalancing, which follow from the split's counts."""
+    split = stratified_split(valid_rows(spark, tables_dir)).where("split = 'train'")
+    counts = split.agg(F.count_if(F.col(LABEL) == 0).alias("legit"), F.count_if(F.col(LABEL) == 1).alias("fraud"))
+    rows = [F.struct(F.lit(c).alias(LABEL), n.alias("rows")) for c, n in ((0, F.col("legit")), (1, F.greatest("legit", "fraud")))]
+    return counts.select(F.inline(F.array(*rows)))
 
 
 # Reference SQL (DuckDB, tables registered as views under their names) that
