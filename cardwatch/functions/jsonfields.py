@@ -4,13 +4,13 @@ One ``from_json`` pass reads every numeric field as a double, with
 Spark's corrupt-record column flagging a field of the wrong type (for
 example a string where a number belongs; the other fields are kept).
 String fields are read as ``VARIANT`` so their JSON type can be checked:
-Spark would otherwise turn a number into its text.  Whether the text is one
-JSON object at all is settled by a second, lazily evaluated parse into a
-string map, run only for rows the first parse flagged.
+Spark would otherwise turn a number into its text.
 
 Non-standard ``NaN`` and ``Infinity`` tokens are accepted by the parser and
 yield NaN and infinities; an overflowing literal such as ``1e999`` yields
-an infinity.  Callers decide whether those are acceptable.
+an infinity.  Callers decide whether those are acceptable.  The strings
+``"NaN"`` and ``"Infinity"`` yield the same values, so ``number_strings``
+looks at the types again where a value is not finite.
 """
 
 from __future__ import annotations
@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CORRUPT_FIELD = "_corrupt_record"
-_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT_FIELD, "mode": "PERMISSIVE"}
+_STRICT = {"allowSingleQuotes": "false"}
+_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT_FIELD, "mode": "PERMISSIVE", **_STRICT}
 
 
 def is_finite(c: Column) -> Column:
@@ -60,14 +61,28 @@ def with_parsed(df: DataFrame, name: str, parsed: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(parsed.alias(name)))))
 
 
-def is_json_object(text: Column, parsed: Column) -> Column:
-    """True when ``text`` holds one JSON object (with any field types)."""
-    as_map = F.from_json(text, T.MapType(T.StringType(), T.StringType()))
-    return (
-        F.when(text.isNull() | parsed.isNull(), F.lit(False))
-        .when(parsed[CORRUPT_FIELD].isNull(), F.lit(True))
-        .otherwise(as_map.isNotNull())
+def is_json_object(text: Column) -> Column:
+    """True when ``text`` is valid UTF-8 and holds exactly one JSON object, with any field types.
+
+    The parser ignores what follows a complete value.  So the text is parsed
+    twice with something after it that must still be there: as the only
+    element of an array, and as a field with another one behind it.  No text
+    can end both early.
+    """
+    fields = T.MapType(T.StringType(), T.StringType())
+    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(fields), _STRICT)
+    followed = F.from_json(
+        F.concat(F.lit('{"m":'), text, F.lit(',"e":0}')), T.StructType().add("m", fields).add("e", T.IntegerType()), _STRICT
     )
+    one = (F.size(alone) == 1) & F.get(alone, F.lit(0)).isNotNull() & followed["m"].isNotNull() & (followed["e"] == 0)
+    return F.coalesce(F.is_valid_utf8(text) & one, F.lit(False))
+
+
+def number_strings(text: Column, parsed: Column, fields: list[str]) -> Column:
+    """Names of the ``fields`` that were read as NaN or infinite but are strings; null if no field is like that."""
+    odd = F.array_compact(F.array(*[F.when(parsed[f].isNotNull() & ~is_finite(parsed[f]), F.lit(f)) for f in fields]))
+    kinds = F.from_json(text, T.MapType(T.StringType(), T.VariantType()), _STRICT)
+    return F.when(F.size(odd) > 0, F.filter(odd, lambda f: json_type(kinds[f]) == F.lit("STRING")))
 
 
 def json_type(v: Column) -> Column:

@@ -99,7 +99,7 @@ def fraud_flag(value: Column) -> Column:
     """
     text = value.cast("string")
     parsed = parse_object(text, [], [LABEL])
-    obj = is_json_object(text, parsed)
+    obj = is_json_object(text)
     kind = json_type(parsed[LABEL])
     numeric = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
     number = F.try_variant_get(parsed[LABEL], "$", "double")

@@ -17,6 +17,7 @@ from cardwatch.functions.jsonfields import (
     field_present_non_null,
     is_json_object,
     json_type,
+    number_strings,
     parse_object,
     variant_string,
     with_parsed,
@@ -85,23 +86,23 @@ def decode_message_values(df: DataFrame, value: str = "value") -> DataFrame:
     numeric = [*FEATURES, LABEL, "timestamp"]
     out = df.withColumn("_text", text)
     out = with_parsed(out, "_msg", parse_object(F.col("_text"), numeric, ["transaction_id"]))
-    obj = is_json_object(F.col("_text"), F.col("_msg"))
-    out = out.withColumn("_object", obj)
+    checks = F.struct(
+        is_json_object(F.col("_text")).alias("object"), number_strings(F.col("_text"), F.col("_msg"), numeric).alias("strings")
+    )
+    out = with_parsed(out, "_is", checks).withColumn("_object", F.col("_is.object"))
     m = F.col("_msg")
     tid_kind = json_type(m["transaction_id"])
     tid_wrong = tid_kind.isNotNull() & (tid_kind != F.lit("VOID")) & (tid_kind != F.lit("STRING"))
-    cols = {c: F.expr(f"CAST(CASE WHEN _object THEN _msg.`{c}` END AS DOUBLE)") for c in FEATURES}
-    cols[LABEL] = F.when(F.col("_object"), m[LABEL])
+    real = "_object AND NOT coalesce(array_contains(_is.strings, '{0}'), false)"
+    cols = {c: F.expr(f"CASE WHEN {real.format(c)} THEN _msg.`{c}` END") for c in (*FEATURES, LABEL)}
     cols["transaction_id"] = F.when(F.col("_object"), variant_string(m["transaction_id"]))
-    cols["timestamp"] = F.when(F.col("_object"), m["timestamp"])
+    cols["timestamp"] = F.expr(f"CASE WHEN {real.format('timestamp')} THEN _msg.`timestamp` END")
     cols["corrupt"] = (
         F.when(F.col(value).isNull(), F.lit(False))
         .when(~F.col("_object"), F.lit(True))
-        .otherwise(m[CORRUPT_FIELD].isNotNull() | tid_wrong)
-    )
-    cols["_class_bad"] = F.col("_object") & m[LABEL].isNull() & field_present_non_null(
-        F.col("_text"), LABEL
+        .otherwise(m[CORRUPT_FIELD].isNotNull() | tid_wrong | (F.coalesce(F.size("_is.strings"), F.lit(0)) > 0))
     )
+    cols["_class_bad"] = F.col("_object") & cols[LABEL].isNull() & field_present_non_null(F.col("_text"), LABEL)
     # Preserve the caller's columns that do not clash with decoded fields.
     keep = [c for c in df.columns if c not in cols]
     return out.select(*keep, "_object", *[e.alias(n) for n, e in cols.items()])
@@ -137,7 +138,7 @@ def decode_requests(df: DataFrame, body: str = "body") -> DataFrame:
     text = F.trim(F.col(body))
     out = df.withColumn("_text", text)
     out = with_parsed(out, "_req", parse_object(F.col("_text"), REQUEST_FIELDS))
-    out = out.withColumn("_object", is_json_object(F.col("_text"), F.col("_req")))
+    out = with_parsed(out, "_object", is_json_object(F.col("_text")))
     fields = [F.expr(f"CASE WHEN _object THEN _req.`{c}` END").alias(c) for c in REQUEST_FIELDS]
     keep = [c for c in df.columns if c not in REQUEST_FIELDS]
     return out.select(*keep, "_object", *fields)

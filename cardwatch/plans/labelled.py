@@ -23,9 +23,10 @@ from cardwatch.operators.scaling import fit_scaler, load_scaler, save_scaler, sc
 from cardwatch.operators.smote import smote
 from cardwatch.operators.validation import split_valid, validate_card_txns
 from cardwatch.operators.features import feature_array
-from cardwatch.schema import FEATURES, LABEL, RAW_COLUMNS, SEED
-from cardwatch.sources.store import ensure_checkpoint_dir, new_folder
-from cardwatch.sources.tables import read_card_txns, table_path
+from cardwatch.schema import CARD_TXN_SCHEMA, FEATURES, LABEL, RAW_COLUMNS, SEED
+from cardwatch.sources.records import read_records
+from cardwatch.sources.store import ensure_checkpoint_dir, new_folder, remove_folder
+from cardwatch.sources.tables import read_card_txns, table_path, typed_columns
 
 
 def card_txns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,6 +49,23 @@ def ingest(spark: SparkSession, source: str, fmt: str = "parquet", options: dict
     return paths
 
 
+def ingest_csv(spark: SparkSession, source: str, options: dict | None = None) -> dict[str, str]:
+    """Number the records of a headered CSV without ids, write the valid ones and quarantine the rest.
+
+    Returns locations as ``ingest`` does.  The quarantine has ``row_id``, the
+    names of the failing columns in ``errors``, and the record's own texts.
+    """
+    out = new_folder(spark, "ingest")
+    staged, paths = f"{out}/staged", {"clean": f"{out}/clean", "quarantine": f"{out}/quarantine"}
+    records = read_records(spark, source, staged, options)
+    typed = records.select(*typed_columns(records, CARD_TXN_SCHEMA), F.struct(*RAW_COLUMNS).alias("_texts"))
+    good, bad = split_valid(validate_card_txns(typed))
+    good.drop("_texts").write.parquet(paths["clean"])
+    bad.select("row_id", "errors", "_texts.*").write.parquet(paths["quarantine"])
+    remove_folder(spark, staged)
+    return paths
+
+
 def ingest_card_txns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid labelled rows with their ingest ids, as written to the clean table."""
     paths = ingest(spark, table_path(tables_dir, "card_txns"))

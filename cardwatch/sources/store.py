@@ -60,3 +60,9 @@ def new_folder(spark: SparkSession, kind: str) -> str:
     import uuid
 
     return store_path(spark, kind, uuid.uuid4().hex)
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder of the store that the caller made in this run and no longer reads."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,41 +29,49 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def bind_by_name(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select ``schema``'s columns from ``df`` by name, cast to their types.
+# A plain decimal number, as JSON and CSV files write it.
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def _as_type(c: Column, source: T.DataType, wanted: T.DataType) -> Column:
+    """``c`` as ``wanted``, or null where it is no such value; numbers are never rounded to whole ones."""
+    if source == wanted:
+        return c
+    if isinstance(wanted, T.NumericType) and isinstance(source, T.StringType):
+        text = F.trim(c)
+        whole = not isinstance(wanted, T.FractionalType)
+        # Whole numbers may be too long for a double; other text, such as 1.0, goes through one.
+        direct = F.when(text.rlike(NUMBER), text.try_cast(wanted))
+        return F.coalesce(direct, _as_type(F.when(text.rlike(NUMBER), text.try_cast("double")), T.DoubleType(), wanted)) if whole else direct
+    if isinstance(wanted, T.IntegralType) and isinstance(source, T.FractionalType):
+        found = c.try_cast(wanted)
+        return F.when(found == c, found)
+    return c.try_cast(wanted)
+
+
+def typed_columns(df: DataFrame, schema: T.StructType) -> list[Column]:
+    """``schema``'s columns found in ``df`` by name, as their types.
 
-    Strings are converted with ``try_cast`` so a malformed number becomes
-    null rather than failing the job.  A missing column raises.
+    A value that is not of its column's type becomes null rather than failing
+    the job.  A missing column raises.
     """
     source = {f.name: f.dataType for f in df.schema.fields}
-    present = set(source)
-    missing = [f.name for f in schema.fields if f.name not in present]
-    if missing:
+    if missing := [f.name for f in schema.fields if f.name not in source]:
         raise ValueError(f"input lacks columns {missing}")
-    cols = []
-    for f in schema.fields:
-        c = F.col(f"`{f.name}`")
-        src = source[f.name]
-        if src == f.dataType:
-            cols.append(c.alias(f.name))
-        elif isinstance(src, T.StringType):
-            cols.append(c.try_cast(f.dataType).alias(f.name))
-        else:
-            cols.append(c.cast(f.dataType).alias(f.name))
-    return df.select(*cols)
-
-
-def read_card_txns(
-    spark: SparkSession,
-    path: str,
-    fmt: str = "parquet",
-    options: dict | None = None,
-) -> DataFrame:
+    return [_as_type(F.col(f"`{f.name}`"), source[f.name], f.dataType).alias(f.name) for f in schema.fields]
+
+
+def bind_by_name(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """``df`` with just ``schema``'s columns, see ``typed_columns``."""
+    return df.select(*typed_columns(df, schema))
+
+
+def read_card_txns(spark: SparkSession, path: str, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
     """Labelled transactions with ``row_id``, ``Time``, ``V1``..``V28``,
     ``Amount`` and ``Class``, bound by name.
 
-    For a headered CSV every column is read as text (no inference) and cast
-    by name; the ingest id column must be present.
+    The ingest id column must be present; ``records.read_records`` reads and
+    numbers files without one.
     """
     reader = tune(spark).read.format(fmt).options(**(options or {}))
     if fmt == "csv":

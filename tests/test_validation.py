@@ -7,6 +7,7 @@ including the deliberately broken ones.
 from __future__ import annotations
 
 import json
+import math
 
 from cardwatch.operators.messages import totals
 from cardwatch.operators.validation import validate_card_txns, validate_messages, validate_requests
@@ -133,3 +134,30 @@ def test_labelled_rows(spark):
     assert got[5] == (False, ["Amount"])
     assert got[6] == (False, ["Class"])
     assert got[7] == (False, ["Class"])
+
+
+def test_only_one_complete_object_counts(spark):
+    good = json.dumps(_message())
+    broken = [
+        good + " xyz", good + good, good + "," + good, f"[{good}]", good + '],"x":[1', good + ',"e":1', good.replace('"', "'"),
+        good[:-1], "null", "5", good + "//", "",
+    ]
+    df = _messages_frame(spark, [good, " \n" + good + "\t", *broken])
+    df = df.union(spark.createDataFrame([(b"k", good.encode().replace(b"txn_1", b"txn_\xff"), "t", 0, 99, None, 0)], MESSAGE_SCHEMA))
+    got = {r["offset"]: (r["valid"], r["corrupt"], list(r["errors"])) for r in validate_messages(df).collect()}
+    assert got[0] == got[1] == (True, False, [])
+    assert {k: v for k, v in got.items() if k > 1} == {k: (False, True, ["value"]) for k in [*range(2, 2 + len(broken)), 99]}
+    assert totals(_messages_frame(spark, ['{"Class": 1} xyz', '{"Class": 1}'])).first()["frauds"] == 1
+    bodies = [json.dumps(_request()) + end for end in ("", " ", "{}", " xyz")]
+    assert [v for v, _ in _check_requests(spark, bodies).values()] == [True, True, False, False]
+
+
+def test_strings_are_no_numbers(spark):
+    def value(field, text):
+        return json.dumps(_message(**{field: 0.0})).replace(f'"{field}": 0.0', f'"{field}": {text}')
+
+    cases = [("V1", '"NaN"'), ("V1", "NaN"), ("Class", '"NaN"'), ("Class", "NaN"), ("timestamp", '"Infinity"'), ("V2", '"-Infinity"')]
+    rows = {r["offset"]: r for r in validate_messages(_messages_frame(spark, [value(*c) for c in cases])).collect()}
+    assert [rows[k]["corrupt"] for k in range(6)] == [True, False, True, False, True, True]
+    assert [list(rows[k]["errors"]) for k in range(6)] == [["V1"], ["V1"], ["Class"], [], [], ["V2"]]
+    assert rows[0]["V1"] is None and math.isnan(rows[1]["V1"]) and rows[4]["timestamp"] is None
