@@ -8,7 +8,7 @@ any size is published by a plain write with no driver-side loop.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.functions.ids import epoch_seconds, transaction_id
@@ -80,6 +80,16 @@ def repeated_transaction_ids(messages: DataFrame) -> DataFrame:
     )
 
 
+def latest_per_transaction(messages: DataFrame) -> DataFrame:
+    """Each transaction id's latest message by timestamp, then partition, then offset; columns unchanged.
+
+    The rank limit applies before the shuffle, so an id that is sent very
+    often brings one row from each task.
+    """
+    newest = Window.partitionBy("transaction_id").orderBy(*[F.col(c).desc() for c in ("timestamp", "partition", "offset")])
+    return messages.withColumn("_rank", F.row_number().over(newest)).where("_rank = 1").drop("_rank")
+
+
 def reject_reasons(messages: DataFrame) -> DataFrame:
     """Messages per rejection reason, plus ``accepted`` for valid ones."""
     checked = validate_messages(messages).select("valid", "errors")
@@ -113,5 +123,3 @@ def totals(messages: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("total"),
         F.coalesce(F.sum(fraud_flag(F.col("value"))), F.lit(0)).cast("long").alias("frauds"),
     )
-
-

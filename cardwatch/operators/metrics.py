@@ -7,20 +7,20 @@ Precision, recall and F1 are 0 when their divisor is 0.
 
 The exact ROC-AUC is the probability that a random positive scores above
 a random negative, a tie counting one half.  It needs, for every distinct
-score, the number of negatives below it.  A global window over the scores
-would run in one task, so scores are first reduced to distinct values
-with their positive and negative counts, then placed in ``2**20`` ordered
-buckets: within a bucket the scores are ranked exactly (a bucket holds a
-tiny share of the distinct scores), and across buckets a running total
-over at most ``2**20 + 1`` bucket rows supplies the negatives below.
+score, the number of negatives below it, and the curve of all alert
+thresholds needs the rows above it: both come from running totals over the
+distinct scores, in ranges that follow the scores.
 """
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-AUC_BUCKETS = 1 << 20
+from cardwatch.operators.running import running_totals
+
+AUC_BINS = 1024
 LOG_LOSS_EPS = 1e-15
 
 
@@ -114,57 +114,56 @@ def classification_report(counts: DataFrame) -> DataFrame:
     )
 
 
+def _by_score(df: DataFrame, actual: Column, score: Column) -> DataFrame:
+    """``p, pos, neg``: positives and negatives per distinct score."""
+    rows = df.select(actual.alias("y"), score.alias("p"))
+    return rows.groupBy("p").agg(F.count_if("y").alias("pos"), F.count_if(~F.col("y")).alias("neg"))
+
+
+def _area(below: DataFrame) -> DataFrame:
+    """One row ``roc_auc`` from ``pos, neg`` and the negatives ``below`` per score or bin."""
+    pos, neg = F.col("pos").cast("double"), F.col("neg").cast("double")
+    totals = below.agg(F.sum(pos).alias("p"), F.sum(neg).alias("n"), F.sum(pos * (F.col("below") + neg / 2)).alias("u"))
+    return totals.select(F.when((F.col("p") > 0) & (F.col("n") > 0), F.col("u") / (F.col("p") * F.col("n"))).alias("roc_auc"))
+
+
 def exact_roc_auc(df: DataFrame, actual: Column, score: Column) -> DataFrame:
     """One row ``roc_auc``: exact, ties count half; null if a class is absent."""
-    by_score = df.select(actual.alias("_y"), score.alias("_p")).groupBy("_p").agg(
-        F.count_if(F.col("_y")).alias("_pos"), F.count_if(~F.col("_y")).alias("_neg")
-    )
-    bucket = F.floor(F.least(F.greatest(F.col("_p"), F.lit(0.0)), F.lit(1.0)) * F.lit(AUC_BUCKETS)).cast("long")
-    within_w = Window.partitionBy("_b").orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = by_score.withColumn("_b", bucket).withColumn(
-        "_below", F.coalesce(F.sum("_neg").over(within_w), F.lit(0))
-    )
-    per_bucket = ranked.groupBy("_b").agg(
-        F.sum("_pos").alias("_pos"),
-        F.sum("_neg").alias("_neg"),
-        F.sum(F.col("_pos") * (F.col("_below") + F.col("_neg") / F.lit(2.0))).alias("_within"),
-    )
-    across_w = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    totals = per_bucket.withColumn("_lower", F.coalesce(F.sum("_neg").over(across_w), F.lit(0))).agg(
-        F.sum("_pos").alias("P"),
-        F.sum("_neg").alias("N"),
-        F.sum(F.col("_within") + F.col("_pos").cast("double") * F.col("_lower")).alias("_u"),
-    )
-    return totals.select(
-        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("_u") / (F.col("P").cast("double") * F.col("N")))
-        .cast("double")
-        .alias("roc_auc")
-    )
+    summed = running_totals(_by_score(df, actual, score), ["p"], ["neg"])
+    return _area(summed.withColumn("below", F.col("neg_upto") - F.col("neg")))
 
 
-def binned_roc_auc(df: DataFrame, actual: Column, score: Column, bins: int = 1 << 16) -> DataFrame:
-    """One row ``roc_auc`` with scores cut into ``bins`` equal-width bins.
+def binned_roc_auc(df: DataFrame, actual: Column, score: Column, bins: int = AUC_BINS) -> DataFrame:
+    """One row ``roc_auc`` with scores cut into about ``bins`` bins of equally many rows.
 
     Scores within a bin count as tied, so the error is at most half the
-    share of (fraud, legit) pairs that share a bin.  The only shuffle carries
-    one partial count per bin and task; the running total runs over at most
-    ``bins`` rows.  Null when a class is absent; the same input always gives
-    the same value.
+    share of (fraud, legit) pairs that share a bin.  The bins follow the
+    scores, however crowded: a bin holds one frequent score, or a share of
+    ``1 / bins`` of the rows.  The only shuffle carries one partial count per
+    bin and task.  Null when a class is absent.
     """
-    b = F.floor(F.least(F.greatest(score, F.lit(0.0)), F.lit(1.0)) * F.lit(bins)).cast("long")
-    per_bin = df.select(actual.alias("_y"), b.alias("_b")).groupBy("_b").agg(
-        F.count_if(F.col("_y")).alias("_pos"), F.count_if(~F.col("_y")).alias("_neg")
-    )
-    w = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    totals = per_bin.withColumn("_below", F.coalesce(F.sum("_neg").over(w), F.lit(0))).agg(
-        F.sum("_pos").alias("P"),
-        F.sum("_neg").alias("N"),
-        F.sum(F.col("_pos") * (F.col("_below") + F.col("_neg") / F.lit(2.0))).alias("_u"),
-    )
-    return totals.select(
-        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("_u") / (F.col("P").cast("double") * F.col("N")))
-        .cast("double")
-        .alias("roc_auc")
+    rows = df.select(actual.alias("y"), score.alias("p"))
+    cuts = rows.stat.approxQuantile("p", [k / bins for k in range(1, bins)], 1 / (4 * bins))
+    edges = [-float("inf"), *sorted({c for c in cuts if abs(c) != float("inf")}), float("inf")]
+    placed = Bucketizer(splits=edges, inputCol="p", outputCol="bin").transform(rows)
+    per_bin = placed.groupBy("bin").agg(F.count_if("y").alias("pos"), F.count_if(~F.col("y")).alias("neg"))
+    lower = Window.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
+    return _area(per_bin.withColumn("below", F.coalesce(F.sum("neg").over(lower), F.lit(0))))
+
+
+def threshold_curve(df: DataFrame, actual: Column, score: Column) -> DataFrame:
+    """``threshold, tp, fp, precision, recall`` for every distinct score, alerting from it up.
+
+    Recall is 0 without positives.
+    """
+    # In order of falling scores the running totals are the alerts.
+    falling = _by_score(df, actual, score).withColumn("down", -F.col("p"))
+    summed = running_totals(falling, ["down"], ["pos", "neg"])
+    frauds = summed.agg(F.sum("pos").alias("all")).first()["all"]
+    tp, fp = F.col("pos_upto"), F.col("neg_upto")
+    return summed.select(
+        F.col("p").alias("threshold"), tp.alias("tp"), fp.alias("fp"),
+        _ratio(tp, tp + fp).alias("precision"), _ratio_or_zero(tp, F.lit(frauds)).alias("recall"),
     )
 
 

@@ -22,12 +22,14 @@ from cardwatch.functions.decisions import (
     threshold_prediction,
 )
 from cardwatch.operators.metrics import (
+    AUC_BINS,
     classification_report,
     confusion_counts,
     confusion_matrix,
     exact_roc_auc,
     binned_roc_auc,
     log_loss,
+    threshold_curve,
     with_rates,
 )
 from cardwatch.schema import (
@@ -211,11 +213,16 @@ def stored_roc_auc(pred: DataFrame) -> DataFrame:
     return exact_roc_auc(scored_and_labelled(pred), _actual(), F.col(PROB))
 
 
-def stored_binned_roc_auc(pred: DataFrame, bins: int = 1 << 16) -> DataFrame:
+def stored_binned_roc_auc(pred: DataFrame, bins: int = AUC_BINS) -> DataFrame:
     """ROC-AUC from a binned curve; cheap at any scale and repeatable."""
     return binned_roc_auc(scored_and_labelled(pred), _actual(), F.col(PROB), bins=bins)
 
 
+def stored_threshold_curve(pred: DataFrame) -> DataFrame:
+    """What each possible alert threshold would have caught and falsely flagged."""
+    return threshold_curve(scored_and_labelled(pred), _actual(), F.col(PROB))
+
+
 def stored_log_loss(pred: DataFrame) -> DataFrame:
     """Mean log-loss of stored probabilities against known labels."""
     out = log_loss(scored_and_labelled(pred), _actual(), F.col(PROB))
@@ -234,6 +241,7 @@ __all__ = [
     "stored_log_loss",
     "stored_rates",
     "stored_roc_auc",
+    "stored_threshold_curve",
     "with_alert",
     "with_risk_level",
     "with_rounded",

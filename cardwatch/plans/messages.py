@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cardwatch.operators.messages import encode_messages, reject_reasons, repeated_transaction_ids
-from cardwatch.operators.validation import decode_message_values, validate_messages
+from cardwatch.operators.drift import distribution_distance
+from cardwatch.operators.messages import encode_messages, latest_per_transaction, reject_reasons, repeated_transaction_ids
+from cardwatch.operators.validation import decode_message_values, split_valid, validate_card_txns, validate_messages
 from cardwatch.plans.labelled import whole_table_scaled
-from cardwatch.schema import MESSAGE_VALUE_FIELDS
+from cardwatch.schema import FEATURES, LABEL, MESSAGE_VALUE_FIELDS
 from cardwatch.sources.messages import write_messages
 from cardwatch.sources.store import new_folder
 from cardwatch.sources.tables import read_messages, table_path
@@ -40,6 +42,19 @@ def repeated_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeated_transaction_ids(message_log(spark, tables_dir))
 
 
+def sent_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid messages with their decoded fields and the broker's ``timestamp``, ``partition`` and ``offset``."""
+    log = message_log(spark, tables_dir).withColumn("_sent", F.col("timestamp"))
+    valid = validate_messages(log).where("valid")
+    return valid.select("transaction_id", *FEATURES, LABEL, F.col("_sent").alias("timestamp"), "partition", "offset")
+
+
+def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the features of live messages have drifted from the labelled history."""
+    history = split_valid(validate_card_txns(whole_table_scaled(spark, tables_dir)))[0]
+    return distribution_distance(history, latest_per_transaction(sent_messages(spark, tables_dir)), FEATURES)
+
+
 def publish_txn_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every labelled row as a keyed message, write them to a message
     folder, and return the written ``key, value`` pairs."""

@@ -64,6 +64,11 @@ def roc_auc_binned(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.stored_binned_roc_auc(stored_predictions(spark, tables_dir))
 
 
+def precision_recall_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frauds caught and false alerts at every possible alert threshold."""
+    return P.stored_threshold_curve(stored_predictions(spark, tables_dir))
+
+
 def classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-class report of the stored predictions."""
     return P.stored_classification_report(stored_predictions(spark, tables_dir))
@@ -232,6 +237,16 @@ SELECT CASE WHEN sum(pos) = 0 OR sum(neg) = 0 THEN NULL
 FROM r
 """
 
+PRECISION_RECALL_CURVE_SQL = _SCORED + """,
+     g AS (SELECT p + 0.0 AS p, count(*) FILTER (WHERE y = 1) AS pos, count(*) FILTER (WHERE y = 0) AS neg
+           FROM s GROUP BY p + 0.0),
+     r AS (SELECT p, sum(pos) OVER w AS tp, sum(neg) OVER w AS fp FROM g WINDOW w AS (ORDER BY p DESC))
+SELECT p AS threshold, CAST(tp AS BIGINT) AS tp, CAST(fp AS BIGINT) AS fp,
+       CAST(tp AS DOUBLE) / (tp + fp) AS precision,
+       coalesce(CAST(tp AS DOUBLE) / nullif((SELECT sum(pos) FROM g), 0), CAST(0 AS DOUBLE)) AS recall
+FROM r
+"""
+
 LOG_LOSS_SQL = _SCORED + """
 SELECT CAST(count(*) AS BIGINT) AS rows,
        avg(CASE WHEN y = 1 THEN -ln(greatest(least(p, 1 - 1e-15), 1e-15))

@@ -5,9 +5,12 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from cardwatch.operators.metrics import binned_roc_auc, confusion_counts, exact_roc_auc, log_loss, with_rates
+from cardwatch.operators.drift import distribution_distance
+from cardwatch.operators.metrics import binned_roc_auc, confusion_counts, exact_roc_auc, log_loss, threshold_curve, with_rates
+from cardwatch.operators.running import running_totals
 
 
 def _frame(spark, pairs):
@@ -64,3 +67,59 @@ def test_precision_is_zero_when_nothing_is_flagged(spark):
     df = _frame(spark, [(1, 0.1), (0, 0.2)])
     r = with_rates(confusion_counts(df, F.col("y") == 1, F.col("p") >= 0.5)).first()
     assert r["precision"] == 0.0 and r["recall"] == 0.0 and r["f1"] == 0.0
+
+
+def test_auc_of_scores_crowded_near_zero(spark):
+    rng = random.Random(2)
+    pairs = [(y, (rng.random() + 0.5 * y) * 1e-5) for y in (int(rng.random() < 0.2) for _ in range(4000))]
+    pairs += [(0, 0.0)] * 2000 + [(1, 0.0)] * 20
+    df = _frame(spark, pairs)
+    want = _brute_auc(pairs)
+    assert math.isclose(exact_roc_auc(df, F.col("y") == 1, F.col("p")).first()["roc_auc"], want, rel_tol=1e-12)
+    assert abs(binned_roc_auc(df, F.col("y") == 1, F.col("p")).first()["roc_auc"] - want) < 0.01
+
+
+def test_every_threshold(spark):
+    rng = random.Random(4)
+    pairs = [(0, 0.1), (0, 0.4), (1, 0.4), (1, 0.8), (0, -0.0), (1, 0.0)] + [(int(rng.random() < 0.3), rng.randrange(60) / 50) for _ in range(500)]
+    rows = threshold_curve(_frame(spark, pairs), F.col("y") == 1, F.col("p")).collect()
+    assert len(rows) == len({p for _, p in pairs})
+    for r in rows:
+        caught = [y for y, p in pairs if p >= r["threshold"]]
+        assert (r["tp"], r["fp"]) == (sum(caught), len(caught) - sum(caught))
+        assert math.isclose(r["precision"], sum(caught) / len(caught))
+        assert math.isclose(r["recall"], sum(caught) / sum(y for y, _ in pairs))
+    assert threshold_curve(_frame(spark, pairs).limit(0), F.col("y") == 1, F.col("p")).count() == 0
+    assert [r["recall"] for r in threshold_curve(_frame(spark, [(0, 0.3)]), F.col("y") == 1, F.col("p")).collect()] == [0.0]
+
+
+def test_running_totals_go_on_over_ranges(spark):
+    rng = random.Random(6)
+    rows = [(k, rng.randrange(5), rng.randrange(3)) for k in rng.sample(range(10**6), 5000)]
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    try:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        summed = running_totals(spark.createDataFrame(rows, "k long, a int, b int"), ["k"], ["a", "b"])
+        got = sorted(tuple(r) for r in summed.collect())
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    a = b = 0
+    for row, (k, x, y) in zip(got, sorted(rows), strict=True):
+        a, b = a + x, b + y
+        assert row == (k, x, y, a, b)
+
+
+def test_drift_equals_the_greatest_gap_between_shares(spark):
+    rng = np.random.default_rng(8)
+    sides = [np.round(rng.normal(size=(n, 3)) * [1, 1 + n / 300, 0], 1) + [0, 0, n] for n in (300, 170)]
+    frames = [spark.createDataFrame(x.tolist(), "a double, b double, c double") for x in sides]
+    got = {r["feature"]: r for r in distribution_distance(*frames, ["a", "b", "c"]).collect()}
+    for i, name in enumerate("abc"):
+        values = np.unique(np.concatenate([x[:, i] for x in sides]))
+        shares = [(x[:, i][:, None] <= values).mean(axis=0) for x in sides]
+        assert math.isclose(got[name]["drift"], np.abs(shares[0] - shares[1]).max(), abs_tol=1e-12)
+        assert (got[name]["history_rows"], got[name]["live_rows"]) == (300, 170)
+    assert got["c"]["drift"] == 1.0
+    one_side = distribution_distance(frames[0], frames[1].limit(0), ["a"]).collect()
+    assert [tuple(r) for r in one_side] == [("a", 300, 0, None)]
+    assert [tuple(r) for r in distribution_distance(frames[0].limit(0), frames[1].limit(0), ["a"]).collect()] == [("a", 0, 0, None)]
