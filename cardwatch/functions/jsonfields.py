@@ -78,10 +78,14 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce(F.is_valid_utf8(text) & one, F.lit(False))
 
 
-def number_strings(text: Column, parsed: Column, fields: list[str]) -> Column:
-    """Names of the ``fields`` that were read as NaN or infinite but are strings; null if no field is like that."""
-    odd = F.array_compact(F.array(*[F.when(parsed[f].isNotNull() & ~is_finite(parsed[f]), F.lit(f)) for f in fields]))
-    kinds = F.from_json(text, T.MapType(T.StringType(), T.VariantType()), _STRICT)
+def number_strings(text: str, parsed: str, fields: list[str]) -> Column:
+    """Names of the ``fields`` of column ``parsed`` that were read as NaN or infinite but are strings in ``text``.
+
+    Null if no field is like that, in which case nothing is parsed again.
+    """
+    odd = ", ".join(f"CASE WHEN abs({parsed}.`{f}`) >= double('Infinity') THEN '{f}' END" for f in fields)
+    kinds = F.from_json(F.col(text), T.MapType(T.StringType(), T.VariantType()), _STRICT)
+    odd = F.expr(f"array_compact(array({odd}))")
     return F.when(F.size(odd) > 0, F.filter(odd, lambda f: json_type(kinds[f]) == F.lit("STRING")))
 
 

@@ -1,128 +1,69 @@
-"""Scoring with a model object that lives in Python, as a batched UDF.
-
-Some classifiers are trained outside the cluster and arrive as a Python
-object with ``predict_proba``.  ``model_udf`` wraps such an object in
-``predict_batch_udf``: Spark sends Arrow batches of feature arrays to the
-Python workers, each batch becomes one NumPy matrix, and the model scores
-it in one call.  The model travels inside the function's closure, so it
-must be small (a fitted model, never data).
-
-``TreeEnsemble`` is one such model: additive regression trees held as
-NumPy arrays and evaluated for a whole batch at once.  ``from_saved_gbt``
-builds it from the files of a saved Spark boosted-tree model, which gives
-a plain-Python copy of a cluster-trained model for exchange and parity
-checks.
+"""Scoring with a model that was trained outside the cluster, as a batched UDF.
+
+Such a model is any Python object with ``predict_proba``.  It is stored as one
+row of a model table.  For scoring, its bytes travel with the function, and
+each worker process loads the object once; Spark then sends Arrow batches of
+feature arrays, and the model scores each as one matrix.  A model must be
+small (a fitted model, never data).  Loading one runs its code, so store only
+models that you trust.
 """
 
 from __future__ import annotations
 
+import pickle
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark import cloudpickle
 from pyspark.ml.functions import predict_batch_udf
-from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Row, SparkSession
 from pyspark.sql import types as T
 
 
 @dataclass
-class TreeEnsemble:
-    """Binary boosted trees: ``p = sigmoid(2 * sum(w_t * leaf_t(x)))``.
-
-    Arrays are indexed ``[tree, node]``; a leaf has ``left == -1``.  A row
-    goes left when ``x[feature] <= threshold``.
-    """
-
-    feature: np.ndarray
-    threshold: np.ndarray
-    left: np.ndarray
-    right: np.ndarray
-    value: np.ndarray
-    weights: np.ndarray
-    depth: int
-
-    def margin(self, x: np.ndarray) -> np.ndarray:
-        n = x.shape[0]
-        trees = self.feature.shape[0]
-        rows = np.arange(n)[:, None]
-        cols = np.arange(trees)[None, :]
-        idx = np.zeros((n, trees), dtype=np.int64)
-        for _ in range(self.depth):
-            left = self.left[cols, idx]
-            leaf = left < 0
-            if leaf.all():
-                break
-            feat = np.where(leaf, 0, self.feature[cols, idx])
-            go_left = x[rows, feat] <= self.threshold[cols, idx]
-            nxt = np.where(go_left, left, self.right[cols, idx])
-            idx = np.where(leaf, idx, nxt)
-        return (self.value[cols, idx] * self.weights[None, :]).sum(axis=1)
+class HiddenLayerModel:
+    """A network with one hidden layer: tanh units, then one output through the logistic function."""
+
+    hidden_weights: np.ndarray
+    hidden_bias: np.ndarray
+    output_weights: np.ndarray
+    output_bias: float
+
+    @staticmethod
+    def from_row(row: Row) -> HiddenLayerModel:
+        """The network that was exported as plain numbers."""
+        weights, bias, output = (np.array(row[c], float) for c in ("hidden_weights", "hidden_bias", "output_weights"))
+        return HiddenLayerModel(weights, bias, output, float(row["output_bias"]))
 
     def predict_proba(self, x: np.ndarray) -> np.ndarray:
         """``(n, 2)`` class probabilities for an ``(n, features)`` matrix."""
-        p = 1.0 / (1.0 + np.exp(-2.0 * self.margin(np.asarray(x, dtype=np.float64))))
-        return np.column_stack([1.0 - p, p])
+        margin = np.tanh(x @ self.hidden_weights.T + self.hidden_bias) @ self.output_weights + self.output_bias
+        p = 1 / (1 + np.exp(-margin))
+        return np.column_stack([1 - p, p])
+
+
+def save_model(spark: SparkSession, model, features: list[str], path: str) -> None:
+    """Store an object with ``predict_proba`` and the features it takes, in their order."""
+    row = (cloudpickle.dumps(model), list(features))
+    spark.createDataFrame([row], "model binary, feature_cols array<string>").coalesce(1).write.parquet(path)
+
+
+def load_scorer(spark: SparkSession, path: str, batch_size: int = 4096):
+    """A stored model's features, and a function from their array to P(class 1)."""
+    stored = spark.read.parquet(path).first()
+    return stored["feature_cols"], model_udf(bytes(stored["model"]), len(stored["feature_cols"]), batch_size)
+
+
+def model_udf(stored: bytes, n_features: int, batch_size: int = 4096):
+    """A column function: feature array -> P(class 1) from the stored model's ``predict_proba``."""
+
+    def load():
+        model = pickle.loads(stored)  # once in each worker process
 
-    @staticmethod
-    def from_saved_gbt(spark: SparkSession, pipeline_path: str) -> "TreeEnsemble":
-        """Read the tree stage of a saved scoring pipeline.
-
-        Only the model's nodes reach the driver: trees times nodes, bounded
-        by ``2 ** (depth + 1)`` per tree, independent of the data size.
-        """
-        stage = f"{pipeline_path}/stages/*GBTClassifi*"
-        nodes = (
-            spark.read.parquet(f"{stage}/data")
-            .toDF("treeID", "nodeData")
-            .select(
-                "treeID",
-                F.col("nodeData.id").alias("id"),
-                F.col("nodeData.prediction").alias("value"),
-                F.col("nodeData.leftChild").alias("left"),
-                F.col("nodeData.rightChild").alias("right"),
-                F.col("nodeData.split.featureIndex").alias("feature"),
-                F.try_element_at("nodeData.split.leftCategoriesOrThreshold", F.lit(1)).alias("threshold"),
-            )
-            .toPandas()
-        )
-        # Columns are (tree id, tree metadata, weight); some versions store them unnamed.
-        meta = spark.read.parquet(f"{stage}/treesMetadata")
-        meta = meta.toDF("treeID", "metadata", "weights").select("treeID", "weights").toPandas()
-        trees = int(meta["treeID"].max()) + 1
-        width = int(nodes["id"].max()) + 1
-        shape = (trees, width)
-        feature = np.zeros(shape, dtype=np.int64)
-        threshold = np.zeros(shape)
-        left = np.full(shape, -1, dtype=np.int64)
-        right = np.full(shape, -1, dtype=np.int64)
-        value = np.zeros(shape)
-        t, i = nodes["treeID"].to_numpy(), nodes["id"].to_numpy()
-        inner = nodes["left"].to_numpy() >= 0
-        feature[t, i] = np.where(inner, nodes["feature"].to_numpy(), 0)
-        threshold[t, i] = np.where(inner, nodes["threshold"].fillna(0.0).to_numpy(), 0.0)
-        left[t, i] = nodes["left"].to_numpy()
-        right[t, i] = nodes["right"].to_numpy()
-        value[t, i] = nodes["value"].to_numpy()
-        weights = np.zeros(trees)
-        weights[meta["treeID"].to_numpy()] = meta["weights"].to_numpy()
-        # A path visits at most every node once; the walk stops when all rows sit on leaves.
-        depth = width
-        return TreeEnsemble(feature, threshold, left, right, value, weights, depth)
-
-
-def model_udf(model, n_features: int, batch_size: int = 4096):
-    """A column function: feature array -> P(class 1) from ``model.predict_proba``."""
-
-    def make_predict_fn():
         def predict(x: np.ndarray) -> np.ndarray:
             proba = np.asarray(model.predict_proba(x))
             return proba[:, 1] if proba.ndim == 2 else proba
 
         return predict
 
-    return predict_batch_udf(
-        make_predict_fn,
-        return_type=T.DoubleType(),
-        batch_size=batch_size,
-        input_tensor_shapes=[[n_features]],
-    )
+    return predict_batch_udf(load, return_type=T.DoubleType(), batch_size=batch_size, input_tensor_shapes=[[n_features]])

@@ -87,7 +87,7 @@ def decode_message_values(df: DataFrame, value: str = "value") -> DataFrame:
     out = df.withColumn("_text", text)
     out = with_parsed(out, "_msg", parse_object(F.col("_text"), numeric, ["transaction_id"]))
     checks = F.struct(
-        is_json_object(F.col("_text")).alias("object"), number_strings(F.col("_text"), F.col("_msg"), numeric).alias("strings")
+        is_json_object(F.col("_text")).alias("object"), number_strings("_text", "_msg", numeric).alias("strings")
     )
     out = with_parsed(out, "_is", checks).withColumn("_object", F.col("_is.object"))
     m = F.col("_msg")

@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 
 from cardwatch.operators import external
 from cardwatch.operators import model as M
+from cardwatch.operators.features import feature_array
 from cardwatch.operators.scoring import request_decisions
-from cardwatch.operators.validation import validate_requests
+from cardwatch.operators.validation import validate_messages, validate_requests
+from cardwatch.plans.messages import message_log
 from cardwatch.plans.training import trained_run
-from cardwatch.schema import FEATURES, REQUEST_FIELDS
+from cardwatch.schema import REQUEST_FIELDS
 from cardwatch.sources.store import new_folder
 from cardwatch.sources.tables import read_requests, table_path
 
@@ -59,19 +61,15 @@ def score_raw_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_with_external_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score valid messages with a plain-Python model through a batched UDF.
+    """Score valid messages with the newest classifier that was trained outside the cluster.
 
-    The model is a NumPy copy of the trained tree ensemble, standing in for
-    a classifier trained elsewhere.  Arrow batches of feature arrays go to
-    the Python workers and are scored one matrix at a time; the result
-    matches the in-cluster pipeline's probabilities.
+    ``partition, offset, transaction_id, fraud_probability``.  The exported
+    network is stored as a model and loaded from there, as any object with
+    ``predict_proba`` can be; it takes the features in its own order.
     """
-    from cardwatch.plans.messages import message_log
-    from cardwatch.operators.validation import validate_messages
-
-    run = trained_run(spark, tables_dir)
-    model = external.TreeEnsemble.from_saved_gbt(spark, run.model_path)
+    exported = spark.read.parquet(table_path(tables_dir, "outside_models")).orderBy(F.col("model_id").desc()).first()
+    path = new_folder(spark, "outside-model")
+    external.save_model(spark, external.HiddenLayerModel.from_row(exported), exported["feature_cols"], path)
+    features, probability = external.load_scorer(spark, path)
     valid = validate_messages(message_log(spark, tables_dir)).filter(F.col("valid"))
-    feats = F.array(*[F.col(c).cast("double") for c in FEATURES])
-    p = external.model_udf(model, len(FEATURES))(feats)
-    return valid.select("partition", "offset", "transaction_id", p.alias(M.PROB))
+    return valid.select("partition", "offset", "transaction_id", probability(feature_array(features)).alias(M.PROB))

@@ -7,10 +7,10 @@ under the run id and appends a run record.  Evaluation outputs (confusion
 matrix, per-class report, log-loss per round, hold-out scores) are written
 beside the model.
 
-A session remembers the runs it trained, keyed by input table and
-parameters, so the jobs that need "the pipeline saved by training" reuse
-one fit instead of refitting; a new session finds the saved pipeline in the
-store by the same key.
+Jobs that need "the model of this table" reuse its last run.  The registry of
+runs in the store is keyed by the table's contents, the parameters and the
+seed, so a changed table is never answered by a model of the old one,
+whatever its files are called.
 """
 
 from __future__ import annotations
@@ -48,9 +48,12 @@ from cardwatch.schema import (
     TRAINING_PARAMS,
 )
 from cardwatch.sources.store import ensure_checkpoint_dir, store_path
-from cardwatch.sources.tables import table_path
+from cardwatch.sources.tables import read_if_there
 
-_RUNS: dict[tuple[str, str], "TrainedRun"] = {}
+# Runs trained by this process: they still have the fitted pipeline in memory.
+_FITTED: dict[tuple[str, str], "TrainedRun"] = {}
+
+REGISTRY_SCHEMA = "run_id string, model_path string, summary string"
 
 
 @dataclass
@@ -67,14 +70,11 @@ class TrainedRun:
         return os.path.join(self.folder, name)
 
 
-def _fingerprint(source: str, params: dict, seed: int) -> str:
-    info = {"source": os.path.abspath(source), "params": params, "seed": seed}
-    try:
-        st = os.stat(source)
-        info["size"], info["mtime"] = st.st_size, int(st.st_mtime)
-    except OSError:
-        pass
-    return hashlib.sha1(json.dumps(info, sort_keys=True).encode()).hexdigest()
+def contents_key(table: DataFrame, params: dict, seed: int) -> str:
+    """A key of the table's rows in any order, the parameters and the seed; one pass over the table."""
+    row = F.xxhash64(*[F.col(f"`{c}`") for c in sorted(table.columns)])
+    seen = table.agg(F.count("*"), F.sum(row.cast("decimal(38,0)")), F.sum(F.xxhash64(row).cast("decimal(38,0)"))).first()
+    return hashlib.sha256(json.dumps([*map(str, seen), params, seed], sort_keys=True).encode()).hexdigest()
 
 
 def train(
@@ -158,41 +158,40 @@ def _append_run_record(spark, run_id, run_name, started, params, summary, model_
     spark.createDataFrame([record], MODEL_RUN_SCHEMA).coalesce(1).write.mode("append").parquet(runs)
 
 
-def trained_run(spark: SparkSession, tables_dir: str, params: dict = TRAINING_PARAMS, seed: int = SEED) -> TrainedRun:
-    """The run trained on this table with these parameters, training it once."""
-    key = _fingerprint(table_path(tables_dir, "card_txns"), params, seed)
-    # The in-memory pipeline belongs to this application; another session reloads it from the store.
-    run = _RUNS.get((spark.sparkContext.applicationId, key))
-    if run is not None:
-        return run
-    pointer = store_path(spark, "trained", key)
-    try:
-        info = spark.read.json(pointer).first()
-    except Exception:
-        info = None
-    if info is not None:
-        folder = os.path.dirname(info["model_path"])
-        run = TrainedRun(
-            info["run_id"], folder, info["model_path"], PipelineModel.load(info["model_path"]),
-            json.loads(info["summary"]),
-        )
-    else:
-        run = train(spark, tables_dir, params, seed)
-        spark.createDataFrame(
-            [(run.run_id, run.model_path, json.dumps(run.summary))],
-            "run_id string, model_path string, summary string",
-        ).coalesce(1).write.mode("overwrite").json(pointer)
-    _RUNS[(spark.sparkContext.applicationId, key)] = run
+def _train_and_register(spark: SparkSession, tables_dir: str, key: str, params: dict, seed: int) -> TrainedRun:
+    run = train(spark, tables_dir, params, seed)
+    entry = spark.createDataFrame([(run.run_id, run.model_path, json.dumps(run.summary))], REGISTRY_SCHEMA)
+    entry.coalesce(1).write.mode("overwrite").json(store_path(spark, "trained", key))
+    _FITTED[spark.sparkContext.applicationId, key] = run
     return run
 
 
+def trained_run(
+    spark: SparkSession, tables_dir: str, params: dict = TRAINING_PARAMS, seed: int = SEED, fitted_here: bool = False
+) -> TrainedRun:
+    """The last run trained on the table's present contents with these parameters; trains one if there is none.
+
+    With ``fitted_here`` the run's pipeline is the one that was fitted, still in
+    memory, not a copy loaded from the store.
+    """
+    key = contents_key(card_txns(spark, tables_dir), params, seed)
+    if run := _FITTED.get((spark.sparkContext.applicationId, key)):
+        return run
+    known = None if fitted_here else read_if_there(spark, store_path(spark, "trained", key), REGISTRY_SCHEMA, "json").first()
+    if known is None:
+        return _train_and_register(spark, tables_dir, key, params, seed)
+    path = known["model_path"]
+    return TrainedRun(known["run_id"], os.path.dirname(path), path, PipelineModel.load(path), json.loads(known["summary"]))
+
+
 SUMMARY_COLUMNS = "run_id string, train_rows bigint, test_rows bigint, test_frauds bigint, " \
     "accuracy double, precision double, recall double, f1 double, roc_auc double"
 
 
 def train_fraud_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train (once per session and table) and return the run's summary row."""
-    s = trained_run(spark, tables_dir).summary
+    """Train a new run, make it the table's current one, and return its summary row."""
+    key = contents_key(card_txns(spark, tables_dir), TRAINING_PARAMS, SEED)
+    s = _train_and_register(spark, tables_dir, key, TRAINING_PARAMS, SEED).summary
     cols = [c.split()[0] for c in SUMMARY_COLUMNS.split(", ")]
     return spark.createDataFrame([tuple(s[c] for c in cols)], SUMMARY_COLUMNS)
 
@@ -225,7 +224,7 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     Both copies score the same input in one projection (the reloaded
     stages work on renamed columns), so no join is needed.
     """
-    run = trained_run(spark, tables_dir)
+    run = trained_run(spark, tables_dir, fitted_here=True)
     reloaded = PipelineModel.load(run.model_path)
     valid, _ = split_valid(validate_card_txns(card_txns(spark, tables_dir)))
     rows = valid.select("row_id", *RAW_COLUMNS)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -95,22 +96,17 @@ def read_model_runs(spark: SparkSession, path: str, fmt: str = "parquet") -> Dat
     return df.select(*[F.col(f.name) for f in MODEL_RUN_SCHEMA.fields])
 
 
-def read_stored_predictions(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """A predictions table read in the format it was written.
-
-    A missing table means no predictions yet: the result is then empty with
-    the prediction schema instead of an error.  Parquet is read with the
-    schema given, so an empty folder also works.
-    """
-    from pyspark.errors import AnalysisException
-
+def read_if_there(spark: SparkSession, path: str, schema: T.StructType | str, fmt: str = "parquet") -> DataFrame:
+    """The table at ``path``, or an empty one if nothing is there yet."""
     reader = tune(spark).read.format(fmt)
-    if fmt == "parquet":
-        reader = reader.schema(PREDICTION_SCHEMA)
     try:
-        df = reader.load(path)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "not a Delta table" in str(exc) or "DELTA_" in str(exc):
-            return spark.createDataFrame([], PREDICTION_SCHEMA)
+        return (reader.schema(schema) if fmt in ("parquet", "json") else reader).load(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND" or "DELTA_" in str(error) or "not a Delta table" in str(error):
+            return spark.createDataFrame([], schema)
         raise
-    return bind_by_name(df, PREDICTION_SCHEMA)
+
+
+def read_stored_predictions(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """A predictions table read in the format it was written; a missing one means no predictions yet."""
+    return bind_by_name(read_if_there(spark, path, PREDICTION_SCHEMA, fmt), PREDICTION_SCHEMA)

@@ -22,15 +22,14 @@ DISPLAY_ROWS = 20
 
 
 def recording_monitor(folder: str, rows: int = DISPLAY_ROWS):
-    """Show each scored batch on the console and keep the shown rows."""
+    """Show up to ``rows`` rows of each scored batch on the console and keep the same ones."""
     show = console_monitor(rows)
 
     def monitor(scored: DataFrame, batch_id: int) -> None:
-        shown = scored.limit(rows)
-        shown.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            os.path.join(folder, f"batch={batch_id}")
-        )
-        show(scored, batch_id)
+        # Taken once: a second limit could pick other rows.
+        shown = scored.sparkSession.createDataFrame(scored.limit(rows).collect(), scored.schema).coalesce(1)
+        shown.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(os.path.join(folder, f"batch={batch_id}"))
+        show(shown, batch_id)
 
     return monitor
 

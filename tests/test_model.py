@@ -10,10 +10,14 @@ from __future__ import annotations
 import json
 import os
 import random
+import re
 import tempfile
 
 import numpy as np
 import pytest
+import trees
+from pyspark import cloudpickle
+from pyspark.errors import StreamingQueryException
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
@@ -23,7 +27,9 @@ from cardwatch.operators.messages import encode_messages
 from cardwatch.operators.scaling import fit_scaler, standardize
 from cardwatch.plans.scoring import score_requests
 from cardwatch.schema import COMPONENTS, FEATURES, LABEL, MESSAGE_SCHEMA, RAW_INPUTS, TRAINING_PARAMS
-from cardwatch.streaming.scoring import read_predictions, start_scoring_stream
+from cardwatch.sources.messages import write_messages
+from cardwatch.streaming.monitor import recording_monitor
+from cardwatch.streaming.scoring import read_predictions, scoring_batch_writer, start_scoring_stream
 from cardwatch.streaming.totals import start_totals_stream
 
 SMALL = {**TRAINING_PARAMS, "n_estimators": 4, "max_depth": 3}
@@ -67,9 +73,12 @@ def test_reloaded_pipeline_scores_the_same(raw, fitted):
 def test_plain_python_trees_match_spark(spark, raw, fitted):
     _, pipeline, path, _ = fitted
     want = _probs(M.score(pipeline, raw, ["row_id"]))
-    trees = external.TreeEnsemble.from_saved_gbt(spark, path)
+    stored = os.path.join(tempfile.mkdtemp(prefix="cardwatch-outside-"), "trees")
+    cloudpickle.register_pickle_by_value(trees)
+    external.save_model(spark, trees.TreeEnsemble.from_saved_gbt(spark, path), FEATURES, stored)
+    features, probability = external.load_scorer(spark, stored, batch_size=64)
     scaled = standardize(raw, fitted[0])
-    p = external.model_udf(trees, len(FEATURES), batch_size=64)(F.array(*FEATURES))
+    p = probability(F.array(*features))
     got = _probs(scaled.select("row_id", p.alias(M.PROB)))
     assert set(got) == set(want)
     assert max(abs(got[k] - want[k]) for k in want) < 1e-12
@@ -114,13 +123,13 @@ def test_stream_scores_like_batch_and_resumes_once(spark, raw, fitted):
     }
     checkpoint = os.path.join(folder, "checkpoint")
     start_scoring_stream(spark, files, pipeline, outputs, checkpoint, trigger={"availableNow": True}).awaitTermination()
-    first = read_predictions(spark, outputs["predictions"]).count()
+    first = read_predictions(spark, outputs).count()
     # A restart with nothing new adds nothing; new files are picked up once.
     start_scoring_stream(spark, files, pipeline, outputs, checkpoint, trigger={"availableNow": True}).awaitTermination()
-    assert read_predictions(spark, outputs["predictions"]).count() == first
+    assert read_predictions(spark, outputs).count() == first
     layout.filter(F.col("offset") >= 150).write.parquet(os.path.join(source, "part-b"))
     start_scoring_stream(spark, files, pipeline, outputs, checkpoint, trigger={"availableNow": True}).awaitTermination()
-    streamed = read_predictions(spark, outputs["predictions"])
+    streamed = read_predictions(spark, outputs)
     assert streamed.count() == raw.count()
     assert streamed.select("transaction_id").distinct().count() == raw.count()
     batch = _probs(M.score(M.scaled_input_scorer(pipeline), scaled, ["row_id"]))
@@ -137,6 +146,60 @@ def test_stream_scores_like_batch_and_resumes_once(spark, raw, fitted):
     assert all(r["started_at"] <= r["finished_at"] for r in log)
 
 
+def test_a_batch_that_fails_midway_is_never_seen_and_lands_once(spark, raw, fitted, tmp_path):
+    stats, pipeline, _, _ = fitted
+    scaled = standardize(raw, stats).select("row_id", *FEATURES, LABEL)
+    messages = encode_messages(scaled)
+    write_messages(messages.repartition(3), {"path": str(tmp_path / "topic")})
+    source = {"path": str(tmp_path / "topic"), "max_files": 1}
+    outputs = {"predictions": str(tmp_path / "predictions"), "quarantine": str(tmp_path / "quarantine")}
+    seen = []
+
+    def fail_once(scored, batch_id):
+        # The batch's predictions are written by now, but not yet logged.
+        stored = spark.read.parquet(outputs["predictions"]).where(f"batch_id = {batch_id}").count()
+        seen.append((batch_id, stored, read_predictions(spark, outputs).count()))
+        if len(seen) == 2:
+            raise RuntimeError("made-up failure")
+
+    def run():
+        start_scoring_stream(
+            spark, source, pipeline, outputs, str(tmp_path / "checkpoint"), fail_once, trigger={"availableNow": True}
+        ).awaitTermination()
+
+    assert read_predictions(spark, outputs).count() == 0
+    with pytest.raises(StreamingQueryException):
+        run()
+    first = read_predictions(spark, outputs).count()
+    assert 0 < first < raw.count() and seen[1][1] > 0 and seen[1][2] == first
+    run()
+    streamed = [r["transaction_id"] for r in read_predictions(spark, outputs).collect()]
+    assert sorted(streamed) == sorted(f"txn_{r['row_id']}" for r in raw.collect())
+    assert [batch for batch, _, _ in seen] == [0, 1, 1, 2]
+
+
+def test_logged_batches_are_not_written_again(spark, raw, fitted, tmp_path):
+    stats, pipeline, _, _ = fitted
+    outputs = {"predictions": str(tmp_path / "predictions"), "quarantine": str(tmp_path / "quarantine")}
+    write = scoring_batch_writer(M.scaled_input_scorer(pipeline), outputs)
+    batch = encode_messages(standardize(raw, stats)).select(
+        "*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in MESSAGE_SCHEMA.fields[2:]]
+    )
+    write(batch, 0)
+    write(batch.limit(5), 0)
+    write(batch.limit(5), 1)
+    assert read_predictions(spark, outputs).count() == raw.count() + 5
+
+
+def test_the_monitor_keeps_the_rows_it_shows(spark, tmp_path, capsys):
+    scored = spark.range(100).select(F.concat(F.lit("txn_"), "id").alias("transaction_id")).repartition(7)
+    recording_monitor(str(tmp_path), rows=5)(scored, 3)
+    kept = [r["transaction_id"] for r in spark.read.parquet(str(tmp_path)).collect()]
+    printed = capsys.readouterr().out
+    assert len(kept) == 5 and "Batch: 3" in printed
+    assert sorted(kept) == sorted(re.findall(r"txn_[0-9]+", printed))
+
+
 def test_stream_totals_count_every_record(spark, fitted):
     folder = fitted[3]
     source = os.path.join(folder, "totals-topic")
