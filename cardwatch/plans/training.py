@@ -128,11 +128,12 @@ def train(
         "f1": rates["f1"],
         "roc_auc": auc,
     }
-    _append_run_record(spark, run_id, run_name, started, params, summary, model_path)
+    append_run_record(spark, run_id, run_name, started, params, summary, model_path)
     return TrainedRun(run_id, folder, model_path, pipeline, summary)
 
 
-def _append_run_record(spark, run_id, run_name, started, params, summary, model_path) -> None:
+def append_run_record(spark, run_id, run_name, started, params, summary, model_path) -> None:
+    """Add one finished run with its parameters and metrics to the run records."""
     metrics = tuple(summary[m] for m in ("accuracy", "precision", "recall", "f1", "roc_auc"))
     p = params
     record = (
