@@ -10,8 +10,10 @@ shingle is read in blocks, and blocks whose sizes or positions rule out a link
 are skipped.
 
 Sets under one shingle are often near copies.  Each is first compared with
-the list's first set only.  Sets that this connects have their component's
-answers and are never compared again with each other; for the rest, the
+the list's first set only, then with a few sets next to it in the list that
+are not yet connected with it.  Sets that this connects have their component's
+answers and are never compared again with each other, so even a large group of
+copies that are not all alike is left with few open pairs.  For the rest, the
 overlaps and differences computed with the first set bound the overlap
 between two others, and only pairs that the bounds leave open are compared.
 """
@@ -36,6 +38,8 @@ FREQUENT_SHARE = 2000
 GROUP = 500
 #: Entries of a list that are read or skipped together.
 BLOCK = 256
+#: Sets after it in a list that each set is compared with before all that are left.
+NEXT = 24
 #: Bits of the filter on texts to compare, 8 MB; with many more documents than bits it passes most texts.
 FILTER_BITS = 1 << 26
 
@@ -156,6 +160,28 @@ def _rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _columns("shingle set_id n position root", [c[kept] for c in (shingle, ids, n, position.astype(np.int32), root)])
 
 
+def _possible(n_a: np.ndarray, n_b: np.ndarray, near: np.ndarray) -> np.ndarray:
+    """Whether sets of these sizes can link if ``near`` is the lesser position; ``n_b`` is the larger size."""
+    least = (3 * (n_a + n_b) + 6) // 7 - np.maximum(_rest(n_a), _rest(n_b)) - 1
+    return (3 * n_b <= 4 * n_a) & (near >= least)
+
+
+def _next_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each set with the ``NEXT`` sets after it in a list sorted by set id, if they can link and have other roots."""
+    for rows in _runs(batches, "shingle"):
+        shingle, ids, n, position, root = (rows[c] for c in ("shingle", "set_id", "n", "position", "root"))
+        n = n.astype(np.int64)
+        for k in range(1, min(NEXT + 1, len(ids))):
+            a, b = slice(None, -k), slice(k, None)
+            open_pair = (shingle[a] == shingle[b]) & (root[a] != root[b])
+            if not open_pair.any():
+                continue
+            near = np.minimum(position[a], position[b])
+            open_pair &= _possible(np.minimum(n[a], n[b]), np.maximum(n[a], n[b]), near)
+            found = [c[open_pair] for c in (ids[a], ids[b], rows["n"][a], rows["n"][b], near)]
+            yield _columns("a b n_a n_b position", found)
+
+
 def _block_pairs(ids: np.ndarray, n: np.ndarray, position: np.ndarray, root: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Pairs of one list, sorted by size, that sizes and positions leave possible."""
     starts = np.arange(0, len(ids), BLOCK)
@@ -172,9 +198,8 @@ def _block_pairs(ids: np.ndarray, n: np.ndarray, position: np.ndarray, root: np.
         for other in starts[others[useful]]:
             two = slice(other, other + BLOCK)
             n_a, n_b = n[one][:, None].astype(np.int64), n[two][None, :].astype(np.int64)
-            least = (3 * (n_a + n_b) + 6) // 7 - np.maximum(_rest(n_a), _rest(n_b)) - 1
             near = np.minimum(position[one][:, None], position[two][None, :])
-            possible = (3 * n_b <= 4 * n_a) & (near >= least) & (root[one][:, None] != root[two][None, :])
+            possible = _possible(n_a, n_b, near) & (root[one][:, None] != root[two][None, :])
             x, y = np.nonzero(np.triu(possible, 1) if other == start else possible)
             if len(x):
                 near, x, y = near[x, y], x + start, y + other
@@ -278,6 +303,24 @@ def _bounded(pairs: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
+def _placed(lists: DataFrame, roots: DataFrame) -> DataFrame:
+    """Entries of the lists with each set's position in them and its root."""
+    entries = lists.select("shingle", "set_id", "n", "held").unionByName(
+        roots.select(F.col("root").alias("shingle"), F.col("node").alias("set_id"), F.lit(0).alias("n"), F.lit(0).cast("long").alias("held"))
+    )
+    dealt = entries.repartition("set_id").sortWithinPartitions("set_id", "held", "shingle")
+    return dealt.mapInArrow(lambda b: _merged(_rarest(b)), "shingle long, set_id long, n int, position int, root long")
+
+
+def _joined(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """The components after further links."""
+    links = written(links, "late-links")
+    if links.isEmpty():
+        return roots
+    tree = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
+    return written(connected_components(tree.unionByName(links)), "set-roots")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, one row per row of ``docs``.
 
@@ -313,24 +356,26 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = known.where(_linked(F.col("overlap"))).select("a", "b")
     roots = written(connected_components(links), "set-roots")
 
-    entries = lists.select("shingle", "set_id", "n", "held").unionByName(
-        roots.select(F.col("root").alias("shingle"), F.col("node").alias("set_id"), F.lit(0).alias("n"), F.lit(0).cast("long").alias("held"))
-    )
-    dealt = entries.repartition("set_id").sortWithinPartitions("set_id", "held", "shingle")
-    rarest = dealt.mapInArrow(lambda b: _merged(_rarest(b)), "shingle long, set_id long, n int, position int, root long")
-    dealt = rarest.repartition("shingle").sortWithinPartitions("shingle", "n", "set_id")
+    dealt = _placed(lists, roots).repartition("shingle").sortWithinPartitions("shingle", "set_id")
+    beside = dealt.mapInArrow(lambda b: _merged(_next_pairs(b)), "a long, b long, n_a int, n_b int, position int")
+    # They may be farther apart in as many other lists; those left out here are counted in full below.
+    k = (2 * F.count("*") + F.min("position")).alias("k")
+    beside = beside.groupBy("a", "b", "n_a", "n_b").agg(k).where(_may_link(F.col("k"))).drop("k")
+    beside = beside.join(known.select("a", "b"), ["a", "b"], "left_anti")
+    compared = _compare(beside, texts, samples)
+    roots = _joined(roots, compared.where(_linked(F.col("overlap"))).select("a", "b"))
+
+    dealt = _placed(lists, roots).repartition("shingle").sortWithinPartitions("shingle", "n", "set_id")
     pairs = dealt.mapInArrow(lambda b: _merged(_open_pairs(b)), "a long, b long, n_a int, n_b int, position int")
     # Common shingles rarer than the last one counted are all counted; at most its position are left.
     pairs = pairs.groupBy("a", "b", "n_a", "n_b").agg((F.count("*") + F.min("position")).alias("k")).where(_may_link(F.col("k"))).drop("k")
-    bounded = written(_bounded(pairs.join(known.select("a", "b"), ["a", "b"], "left_anti"), known), "open-pairs")
+    settled = known.select("a", "b").unionByName(compared.select("a", "b"))
+    bounded = written(_bounded(pairs.join(settled, ["a", "b"], "left_anti"), known), "open-pairs")
     undecided = bounded.where(~_linked(F.col("low")) & _linked(F.col("high"))).select("a", "b", "n_a", "n_b")
     more = bounded.where(_linked(F.col("low"))).select("a", "b").unionByName(
         _compare(undecided, texts, samples).where(_linked(F.col("overlap"))).select("a", "b")
     )
-    more = written(more, "late-links")
-    if not more.isEmpty():
-        tree = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
-        roots = written(connected_components(tree.unionByName(more)), "set-roots")
+    roots = _joined(roots, more)
 
     placed = samples.join(roots, samples["set_id"] == roots["node"], "left").select(
         "set_id", "doc_id", F.coalesce("root", "set_id").alias("root")

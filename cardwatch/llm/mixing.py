@@ -102,8 +102,9 @@ def plan_mix(docs: DataFrame, seed: int = 17) -> DataFrame:
 
 
 def in_training_order(rows: DataFrame, time: str = "time") -> DataFrame:
-    """``rows`` range-partitioned and sorted by training time."""
-    return rows.repartitionByRange(time).sortWithinPartitions(time)
+    """``rows`` range-partitioned and sorted by training time; equal times, and rows without one, are spread by id."""
+    spread = F.xxhash64("doc_id")
+    return rows.repartitionByRange(time, spread).sortWithinPartitions(time, spread)
 
 
 def mix(docs: DataFrame, seed: int = 17) -> DataFrame:

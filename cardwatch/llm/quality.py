@@ -2,10 +2,18 @@
 
 Every text gets a vector of transformed statistics.  For each language and
 source a minimum-covariance-determinant estimate finds the centre and
-spread of the bulk of its texts: starting from the medians, each step keeps
-the ``CORE`` share of texts nearest by Mahalanobis distance and estimates
-again from them.  Texts too far from the bulk are rejected.  All statistics
-and estimates are DataFrame expressions.
+spread of the bulk of its texts: each step keeps the ``CORE`` share of texts
+nearest by Mahalanobis distance and estimates again from them, which never
+enlarges the determinant.  The search has two starts, medians and plain
+averages, and keeps the result with the smaller determinant.
+
+Small groups say little by themselves.  So a group's estimate is a mean of its
+own and its language's, and that of the language's own and all texts', where
+the own one weighs as the group's size against ``WEIGHT``.  No size switches
+anything: one more text changes an estimate a little.
+
+Texts too far from the bulk are rejected.  All statistics and estimates are
+DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -21,8 +29,10 @@ from cardwatch.llm.scratch import SPACES, written
 LEAST_WORDS, MOST_REPEATED = 50, 50
 #: Share of texts that each estimate rests on, and number of steps.
 CORE, STEPS = 0.75, 4
-#: Groups with fewer texts share the estimate of all such groups of their language, or of all languages.
-LEAST_GROUP = 300
+#: Texts that weigh as much as the estimate of the larger group they belong to.
+WEIGHT = 300
+#: Most groups whose estimates are sent to every executor; more are joined by key.
+MOST_SENT = 20_000
 #: Distance, in spreads of the bulk, beyond which a text is rejected.
 FARTHEST = 6.0
 
@@ -113,18 +123,33 @@ def _distance(names: list[str]) -> Column:
 
 
 def _estimate(core: DataFrame, names: list[str]) -> DataFrame:
-    """Centre and inverse Cholesky factor of the covariance of each group's rows, least spreads added."""
+    """Centre, inverse Cholesky factor and determinant of each group's rows, for each start."""
     pairs = list(combinations_with_replacement(range(len(names)), 2))
-    sums = [F.avg(n).alias(f"m_{i}") for i, n in enumerate(names)]
-    sums += [F.covar_pop(names[i], names[j]).alias(f"c_{j}_{i}") for i, j in pairs]
-    table = core.groupBy("group").agg(*sums)
+    sums = [F.count("*").alias("n"), *[F.sum(n).alias(f"s_{i}") for i, n in enumerate(names)]]
+    sums += [F.sum(F.col(names[i]) * F.col(names[j])).alias(f"q_{j}_{i}") for i, j in pairs]
+    own = written(core.groupBy("start", "lang_key", "group").agg(*sums), "quality-sums")
+    columns = [c for c in own.columns if c[:2] in ("s_", "q_")]
+    moments = [f"s_{i} / n AS m_{i}" for i in range(len(names))]
+    moments += [f"q_{j}_{i} / n - (s_{i} / n) * (s_{j} / n) AS c_{j}_{i}" for i, j in pairs]
+    measured = [f"m_{i}" for i in range(len(names))] + [f"c_{j}_{i}" for i, j in pairs]
+
+    def blended(keys: list[str], wider: DataFrame | None) -> DataFrame:
+        """Moments by ``keys``, each averaged with those of the group around it."""
+        level = own.groupBy(*keys).agg(F.sum("n").alias("n"), *[F.sum(c).alias(c) for c in columns]).selectExpr(*keys, "n", *moments)
+        if wider is None:
+            return level.drop("n")
+        around = wider.select(*keys[:-1], *[F.col(c).alias(f"around_{c}") for c in measured])
+        mean = [f"(n * {c} + {WEIGHT} * around_{c}) / (n + {WEIGHT}) AS {c}" for c in measured]
+        return level.join(around, keys[:-1]).selectExpr(*keys, *mean)
+
+    table = blended(["start", "lang_key", "group"], blended(["start", "lang_key"], blended(["start"], None)))
     for i, name in enumerate(names):
-        table = table.withColumn(f"c_{i}_{i}", F.col(f"c_{i}_{i}") + FLOORS[name] ** 2)
+        table = table.withColumn(f"c_{i}_{i}", F.greatest(f"c_{i}_{i}", F.lit(0.0)) + FLOORS[name] ** 2)
     return _factor(written(table, "covariances"), len(names))
 
 
 def _factor(table: DataFrame, size: int) -> DataFrame:
-    """Columns ``w_i_j``: the inverse of the lower Cholesky factor of the matrix in ``c_i_j``."""
+    """Columns ``w_i_j``: the inverse of the lower Cholesky factor of the matrix in ``c_i_j``; and its log-determinant, halved."""
     factor: dict[tuple[int, int], str] = {}
     for j in range(size):
         square = F.col(f"c_{j}_{j}")
@@ -148,19 +173,8 @@ def _factor(table: DataFrame, size: int) -> DataFrame:
                 value = value - F.col(f"l_{i}_{k}") * F.col(f"w_{k}_{j}")
             row[f"w_{i}_{j}"] = value / F.col(f"l_{i}_{i}")
         table = table.withColumns(row)
-    return table.select("group", *[c for c in table.columns if c[:2] in ("m_", "w_")])
-
-
-def _grouped(rows: DataFrame) -> DataFrame:
-    """``rows`` with ``group``: language and source, or the pool of a language's small groups, or of all small pools."""
-    label = lambda *parts: F.to_json(F.struct(*[p.alias(f"p{k}") for k, p in enumerate(parts)]))
-    rows = rows.withColumn("fine", label(F.col("lang"), F.col("source")))
-    sizes = rows.groupBy("fine", "lang").agg(F.count("*").alias("n"))
-    small = F.col("n") < LEAST_GROUP
-    pools = sizes.where(small).groupBy(F.col("lang").alias("pool_lang")).agg(F.sum("n").alias("pool"))
-    sizes = sizes.join(pools, F.col("lang").eqNullSafe(F.col("pool_lang")), "left")
-    group = F.when(~small, F.col("fine")).when(F.col("pool") >= LEAST_GROUP, label(F.col("lang"))).otherwise("all")
-    return rows.join(sizes.select("fine", group.alias("group")), "fine").drop("fine")
+    size_log = F.expr(" + ".join(f"ln(l_{i}_{i})" for i in range(size))).alias("spread")
+    return table.select("start", "group", size_log, *[c for c in table.columns if c[:2] in ("m_", "w_")])
 
 
 def judge_texts(docs: DataFrame) -> DataFrame:
@@ -176,19 +190,27 @@ def judge_texts(docs: DataFrame) -> DataFrame:
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     stats = written(stats.withColumn("base_failed", failed), "text-statistics")
     names = list(FLOORS)
-    rows = written(_grouped(stats.where(~F.col("base_failed"))).withColumns(_vector()), "quality-vectors")
+    # Keys that are never null: a source named "" and no source differ.
+    keys = {"lang_key": F.to_json(F.struct("lang")), "group": F.to_json(F.struct("lang", "source"))}
+    rows = written(stats.where(~F.col("base_failed")).withColumns(keys).withColumns(_vector()), "quality-vectors")
 
     medians = rows.groupBy("group").agg(*[F.percentile_approx(n, 0.5, 1000).alias(f"m_{i}") for i, n in enumerate(names)])
     start = {f"w_{i}_{j}": F.lit(1 / FLOORS[n] if i == j else 0.0) for i, n in enumerate(names) for j in range(i + 1)}
-    estimate = written(medians.withColumns(start), "estimates")
+    plain = _estimate(rows.withColumn("start", F.lit(1)), names)
+    first = medians.withColumns(start).withColumns({"start": F.lit(0), "spread": F.lit(0.0)})
+    estimate = written(first.unionByName(plain), "estimates")
+    few = estimate.count() <= MOST_SENT
+    sent = F.broadcast if few else lambda df: df
     for _ in range(STEPS):
-        placed = rows.join(estimate, "group").select("group", *names, _distance(names).alias("d"))
-        edge = placed.groupBy("group").agg(F.percentile_approx("d", CORE, 1000).alias("edge"))
-        core = placed.join(edge, "group").where(F.col("d") <= F.col("edge"))
+        placed = rows.join(sent(estimate), "group").select("start", "lang_key", "group", *names, _distance(names).alias("d"))
+        edge = placed.groupBy("start", "group").agg(F.percentile_approx("d", CORE, 1000).alias("edge"))
+        core = placed.join(sent(edge), ["start", "group"]).where(F.col("d") <= F.col("edge"))
         estimate = written(_estimate(core, names), "estimates")
+    tightest = estimate.groupBy("group").agg(F.min(F.struct("spread", "start")).alias("best")).select("group", "best.start")
+    estimate = written(estimate.join(tightest, ["group", "start"]), "estimates")
 
     distance = F.sqrt(_distance(names))
     counts = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
-    judged = rows.join(estimate, "group").select(*counts, distance.alias("distance"), (distance <= FARTHEST).alias("kept"))
+    judged = rows.join(sent(estimate), "group").select(*counts, distance.alias("distance"), (distance <= FARTHEST).alias("kept"))
     out = stats.where("base_failed").select(*counts, F.lit(None).cast("double").alias("distance"), F.lit(False).alias("kept"))
     return judged.unionByName(out)

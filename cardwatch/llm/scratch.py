@@ -38,9 +38,3 @@ def shared_filesystem(folder: str) -> tuple[fs.FileSystem, str]:
     if folder.startswith("file:"):
         return fs.LocalFileSystem(), "/" + folder.removeprefix("file:").lstrip("/")
     return fs.FileSystem.from_uri(folder)
-
-
-def remove_folder(spark: SparkSession, folder: str) -> None:
-    """Delete a shared folder that the calling operator made in this run and no longer reads."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -17,8 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.llm.scratch import remove_folder
-from cardwatch.sources.store import new_folder
+from cardwatch.sources.store import new_folder, remove_folder
 
 #: Whole numbers below this size have exact 64-bit squared distances.
 LARGEST = 1 << 24

@@ -2,13 +2,14 @@
 
 The archive keeps two Parquet tables: ``payloads`` holds the bytes of each
 distinct payload once, under their SHA-256, and ``records`` holds the exact
-header block of every WARC record with the digest of its payload.  A join
+header block and HTTP head of every WARC record with the digest of its payload.  A join
 gives the original records back, and each payload is checked against its
 digest when it is read.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +26,12 @@ def _record_id(page_id: Column) -> Column:
     return F.concat(F.lit("<urn:page:"), F.coalesce(page_id.cast("string"), F.lit("")), F.lit(">"))
 
 
+def _http_head() -> Column:
+    """The head of the HTTP response that the page stands for."""
+    lines = [F.lit("HTTP/1.1 200 OK"), F.lit("Content-Type: text/html; charset=utf-8"), F.concat(F.lit("Content-Length: "), F.col("n_bytes").cast("string"))]
+    return F.concat(F.concat_ws(_LINE, *lines), F.lit(_LINE * 2))
+
+
 def _header_block() -> Column:
     """The header lines of one record, ended by an empty line."""
     revisit = F.col("record_type") == "revisit"
@@ -33,12 +40,13 @@ def _header_block() -> Column:
         F.lit("WARC/1.1"),
         F.concat(F.lit("WARC-Type: "), F.col("record_type")),
         F.concat(F.lit("WARC-Record-ID: "), _record_id(F.col("page_id"))),
+        F.concat(F.lit("WARC-Date: "), F.date_format(F.to_utc_timestamp("archived_at", F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         F.concat(F.lit("WARC-Target-URI: "), uri),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("sha1")),
         F.when(revisit, F.lit(f"WARC-Profile: {_PROFILE}")),
         F.when(revisit, F.concat(F.lit("WARC-Refers-To: "), _record_id(F.col("response_id")))),
-        F.lit("Content-Type: text/html; charset=utf-8"),
-        F.concat(F.lit("Content-Length: "), F.when(revisit, 0).otherwise(F.col("n_bytes")).cast("string")),
+        F.lit("Content-Type: application/http; msgtype=response"),
+        F.concat(F.lit("Content-Length: "), (F.length("http") + F.when(revisit, 0).otherwise(F.col("n_bytes"))).cast("string")),
     ]
     return F.concat(F.concat_ws(_LINE, *lines), F.lit(_LINE * 2))
 
@@ -49,7 +57,8 @@ def write_archive(pages: DataFrame, folder: str) -> None:
     Among equal payloads of at least ``REVISIT_BYTES`` the largest page id is
     the response and the others revisit it.  A null html is an empty payload,
     a null url an empty target; a null page id never becomes the response
-    while its payload has another page.  Other columns are not archived.
+    while its payload has another page.  Other columns are not archived.  All
+    records carry the time of this call as their date.
     """
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     rows = pages.select("page_id", "url", payload.alias("payload"))
@@ -65,12 +74,14 @@ def write_archive(pages: DataFrame, folder: str) -> None:
         "record_type",
         F.when(F.col("response_id").isNull() | F.col("page_id").eqNullSafe(F.col("response_id")), "response").otherwise("revisit"),
     )
-    records = typed.select(_header_block().alias("header"), "sha256")
+    now = F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
+    typed = typed.withColumns({"http": _http_head(), "archived_at": now})
+    records = typed.select(_header_block().alias("header"), "http", "sha256")
     records.write.option("compression", "zstd").parquet(os.path.join(folder, "records"))
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record of the archive: ``header`` and the full ``payload``, for revisits that of their response.
+    """Every record of the archive: ``header``, ``http`` head and the full ``payload``, for revisits that of their response.
 
     A payload that does not match its digest stops the job.
     """
@@ -79,7 +90,7 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     checked = payloads.select(
         "sha256", F.when(sound, F.col("payload")).otherwise(F.raise_error(F.lit("payload differs from its digest")).cast("binary")).alias("payload")
     )
-    return spark.read.parquet(os.path.join(folder, "records")).join(checked, "sha256").select("header", "payload")
+    return spark.read.parquet(os.path.join(folder, "records")).join(checked, "sha256").select("header", "http", "payload")
 
 
 def header_field(name: str) -> Column:
@@ -89,9 +100,9 @@ def header_field(name: str) -> Column:
 
 
 def record_bytes() -> Column:
-    """One record as it stands in a ``.warc`` file; a revisit has its headers only."""
+    """One record as it stands in a ``.warc`` file; a revisit has no payload."""
     body = F.when(header_field("WARC-Type") == "revisit", F.lit("").cast("binary")).otherwise(F.col("payload"))
-    return F.concat(F.col("header").cast("binary"), body, F.lit(_LINE * 2).cast("binary"))
+    return F.concat(F.col("header").cast("binary"), F.col("http").cast("binary"), body, F.lit(_LINE * 2).cast("binary"))
 
 
 def describe_records(records: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 import plain
@@ -55,7 +56,12 @@ def test_archive_gives_back_every_payload_and_type(spark):
     assert got == plain.archived_pages(rows)
     assert spark.read.parquet(folder + "/payloads").count() == len({h or "" for h in html})
     sample = records.where("header LIKE '%page:4>%revisit%'").select(warc_store.record_bytes()).first()[0]
-    assert sample.endswith(b"Content-Length: 0\r\n\r\n\r\n\r\n")
+    assert sample.endswith(b"Content-Length: 1000\r\n\r\n\r\n\r\n")
+    for record, in records.where("length(payload) < 5000").select(warc_store.record_bytes()).collect():
+        head, block = bytes(record).split(b"\r\n\r\n", 1)
+        fields = dict(line.split(b": ", 1) for line in head.split(b"\r\n")[1:])
+        assert len(block) == int(fields[b"Content-Length"]) + 4 and block.startswith(b"HTTP/1.1 200 OK\r\n")
+        assert re.fullmatch(rb"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", fields[b"WARC-Date"])
 
 
 def test_empty_archive(spark):

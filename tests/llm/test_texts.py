@@ -33,6 +33,19 @@ def test_text_statistics_match_a_plain_count(docs):
     assert judged.where("kept AND base_failed").count() == 0
 
 
+def test_one_more_text_switches_no_verdict(spark):
+    rng = random.Random(21)
+    # A source with many capitals of its own beside a plain one; the second table has one text more.
+    rows = [(k, " ".join(words(rng, rng.randint(80, 200))), "plain") for k in range(500)]
+    rows += [(1000 + k, " ".join(w.capitalize() for w in words(rng, rng.randint(80, 200))), "titles") for k in range(300)]
+    judged = []
+    for n in (len(rows) - 1, len(rows)):
+        table = spark.createDataFrame([(*r, "en") for r in rows[:n]], "doc_id long, text string, source string, lang string")
+        judged.append(by_id(quality.judge_texts(table), "doc_id", "kept", "distance"))
+    clear = [k for k, (_, d) in judged[0].items() if abs(d - quality.FARTHEST) > 0.5]
+    assert len(clear) > 700 and all(judged[0][k][0] == judged[1][k][0] for k in clear)
+
+
 def test_texts_far_from_their_group_are_rejected(spark):
     rng = random.Random(8)
     rows = {k: " ".join(words(rng, rng.randint(80, 200))) for k in range(400)}
