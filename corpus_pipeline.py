@@ -7,7 +7,7 @@ as Parquet in the cluster's shared folder before the next one reads it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.llm import bpe, exact_dedup, jaccard_join, mixing, quality
@@ -15,14 +15,22 @@ from cardwatch.llm.queries import tokenizer_file
 from cardwatch.llm.scratch import read_table, written
 
 
-def _matching(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is in ``ids``."""
-    return docs.join(ids.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+def _row_key(docs: DataFrame) -> Column:
+    """A hash of the whole row, so that verdicts reach rows without an id, and no others that share one."""
+    return F.xxhash64(*[F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("\0")) for c in docs.columns])
+
+
+def _matching(docs: DataFrame, key: Column, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``key`` is among ``ids``."""
+    named = ids.select(F.col("doc_id").alias("__key"))
+    return docs.withColumn("__key", key).join(named, "__key", "left_semi").select(docs.columns)
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return _matching(docs, quality.judge_texts(docs).where("kept"))
+    """Documents that pass the quality rules; each row is judged by itself, with or without an id."""
+    key = _row_key(docs)
+    judged = quality.judge_texts(docs.select(key.alias("doc_id"), "text", "lang", "source"))
+    return _matching(docs, key, judged.where("kept"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,8 +39,10 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the least id of each near-duplicate group."""
-    return _matching(docs, jaccard_join.near_duplicates(docs).where("doc_id = component_id"))
+    """The document with the least id of each near-duplicate group; one without an id counts under a hash of its row."""
+    key = F.coalesce(F.col("doc_id"), _row_key(docs))
+    grouped = jaccard_join.near_duplicates(docs.select(key.alias("doc_id"), "text"))
+    return _matching(docs, key, grouped.where("doc_id = component_id"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
