@@ -178,8 +178,8 @@ def _next_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             near = np.minimum(position[a], position[b])
             open_pair &= _possible(np.minimum(n[a], n[b]), np.maximum(n[a], n[b]), near)
-            found = [c[open_pair] for c in (ids[a], ids[b], rows["n"][a], rows["n"][b], near)]
-            yield _columns("a b n_a n_b position", found)
+            if open_pair.any():
+                yield _columns("a b n_a n_b position", [c[open_pair] for c in (ids[a], ids[b], rows["n"][a], rows["n"][b], near)])
 
 
 def _block_pairs(ids: np.ndarray, n: np.ndarray, position: np.ndarray, root: np.ndarray) -> Iterator[pa.RecordBatch]:
