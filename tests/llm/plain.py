@@ -159,3 +159,19 @@ def vector_codes(rows: list[tuple], parts: int, size: int, rounds: int, scale: i
             books[p] = [[sum(c) // len(groups[e]) for c in zip(*groups[e])] if e in groups else y for e, y in enumerate(book)]
     found = {k: [nearest(x, books[p]) for p, x in enumerate(v)] for k, v in cut.items()}
     return {k: (bytes(e for _, e in v), sum(d for d, _ in v)) for k, v in found.items()}, books
+
+
+def share_a_passage(a: str, b: str, least: int = 50) -> bool:
+    """Whether any stretch of ``least`` words or more, in equal order, agrees in three quarters of its words."""
+    a, b = a.lower().split(), b.lower().split()
+    for shift in range(least - len(b), len(a) - least + 1):
+        same = [x == y for x, y in zip(a[max(shift, 0) :], b[max(-shift, 0) :])]
+        sums = [0]
+        for agrees in same:
+            sums.append(sums[-1] + (1 if agrees else -3))
+        lowest = sums[0]
+        for k in range(least, len(sums)):
+            lowest = min(lowest, sums[k - least])
+            if sums[k] >= lowest:
+                return True
+    return False
