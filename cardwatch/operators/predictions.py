@@ -53,7 +53,8 @@ def scored_and_labelled(pred: DataFrame) -> DataFrame:
     return labelled(pred).filter(F.col(PROB).isNotNull() & ~F.isnan(PROB))
 
 
-def _actual() -> Column:
+def is_fraud() -> Column:
+    """Whether the true label is fraud."""
     return F.col(LABEL) == F.lit(1.0)
 
 
@@ -63,7 +64,7 @@ def _stored_predicted() -> Column:
 
 def stored_confusion(pred: DataFrame) -> DataFrame:
     """Counts of labelled rows against the stored prediction column."""
-    return confusion_counts(labelled(pred), _actual(), _stored_predicted())
+    return confusion_counts(labelled(pred), is_fraud(), _stored_predicted())
 
 
 def with_threshold(pred: DataFrame) -> DataFrame:
@@ -99,7 +100,7 @@ def risk_level_counts(pred: DataFrame) -> DataFrame:
         aggs += [
             F.count_if(hit).alias(f"{lv}_rows"),
             F.count_if(hit & F.col(LABEL).isNotNull()).alias(f"{lv}_labelled"),
-            F.count_if(hit & _actual()).alias(f"{lv}_frauds"),
+            F.count_if(hit & is_fraud()).alias(f"{lv}_frauds"),
         ]
     one = pred.agg(*aggs)
     return one.select(
@@ -126,7 +127,7 @@ def alert_counts_per_batch(pred: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_if(F.col("alert") == F.lit(FRAUD)).alias("alerts"),
-            F.count_if(_actual()).alias("frauds"),
+            F.count_if(is_fraud()).alias("frauds"),
         )
         .withColumn("alert_rate", F.col("alerts").cast("double") / F.col("rows").cast("double"))
     )
@@ -173,13 +174,13 @@ def evaluate(pred: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
     not used.  With no rows the counts are 0 and the ratios null.
     """
     rows = scored_and_labelled(pred)
-    counts = confusion_counts(rows, _actual(), at_least(PROB, threshold))
+    counts = confusion_counts(rows, is_fraud(), at_least(PROB, threshold))
     rates = with_rates(counts)
     none_if_empty = {
         c: F.when(F.col("rows") > 0, F.col(c)).cast("double") for c in ("precision", "recall", "f1")
     }
     rates = rates.withColumns(none_if_empty)
-    auc = exact_roc_auc(rows, _actual(), F.col(PROB))
+    auc = exact_roc_auc(rows, is_fraud(), F.col(PROB))
     # Both sides are single rows; a constant key keeps this a one-row equi-join.
     one = F.lit(0).alias("_one")
     return rates.select("*", one).join(auc.select("*", one), "_one").select(
@@ -210,22 +211,22 @@ def stored_classification_report(pred: DataFrame) -> DataFrame:
 
 def stored_roc_auc(pred: DataFrame) -> DataFrame:
     """Exact ROC-AUC of stored probabilities against known labels."""
-    return exact_roc_auc(scored_and_labelled(pred), _actual(), F.col(PROB))
+    return exact_roc_auc(scored_and_labelled(pred), is_fraud(), F.col(PROB))
 
 
 def stored_binned_roc_auc(pred: DataFrame, bins: int = AUC_BINS) -> DataFrame:
     """ROC-AUC from a binned curve; cheap at any scale and repeatable."""
-    return binned_roc_auc(scored_and_labelled(pred), _actual(), F.col(PROB), bins=bins)
+    return binned_roc_auc(scored_and_labelled(pred), is_fraud(), F.col(PROB), bins=bins)
 
 
 def stored_threshold_curve(pred: DataFrame) -> DataFrame:
     """What each possible alert threshold would have caught and falsely flagged."""
-    return threshold_curve(scored_and_labelled(pred), _actual(), F.col(PROB))
+    return threshold_curve(scored_and_labelled(pred), is_fraud(), F.col(PROB))
 
 
 def stored_log_loss(pred: DataFrame) -> DataFrame:
     """Mean log-loss of stored probabilities against known labels."""
-    out = log_loss(scored_and_labelled(pred), _actual(), F.col(PROB))
+    out = log_loss(scored_and_labelled(pred), is_fraud(), F.col(PROB))
     return out.select(F.col("rows").cast("long"), F.col("log_loss").cast("double"))
 
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.operators import predictions as P
+from cardwatch.operators.calibration import fit_calibration, outcomes_by_probability
 from cardwatch.operators.runs import best_run, run_history
+from cardwatch.sources.store import new_folder
 from cardwatch.sources.tables import read_model_runs, read_stored_predictions, table_path
 
 
@@ -69,6 +72,16 @@ def precision_recall_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.stored_threshold_curve(stored_predictions(spark, tables_dir))
 
 
+def calibrate_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit and save the map from stored probabilities to true fraud rates; return it at every stored probability."""
+    outcomes = outcomes_by_probability(stored_predictions(spark, tables_dir)).persist()
+    if outcomes.isEmpty():
+        return outcomes.withColumn("calibrated", F.lit(None).cast("double"))
+    folder = new_folder(spark, "calibration")
+    fit_calibration(outcomes).save(folder)
+    return IsotonicRegressionModel.load(folder).transform(outcomes)
+
+
 def classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-class report of the stored predictions."""
     return P.stored_classification_report(stored_predictions(spark, tables_dir))
@@ -247,6 +260,21 @@ SELECT p AS threshold, CAST(tp AS BIGINT) AS tp, CAST(fp AS BIGINT) AS fp,
 FROM r
 """
 
+# The best non-decreasing rate at i is the greatest, over starts up to i, of the least mean from there to i or later.
+CALIBRATE_PROBABILITIES_SQL = f"""
+WITH counts AS (
+    SELECT fraud_probability + 0.0 AS p, count(*) AS n, count(*) FILTER (Class = 1) AS k
+    FROM predictions WHERE Class IS NOT NULL AND fraud_probability IS NOT NULL AND NOT {_nan("fraud_probability")}
+    GROUP BY fraud_probability + 0.0),
+summed AS (SELECT *, sum(n) OVER (ORDER BY p) AS n_upto, sum(k) OVER (ORDER BY p) AS k_upto FROM counts),
+means AS (
+    SELECT b.p, b.n, b.k, min((b.k_upto - a.k_upto + a.k) / (b.n_upto - a.n_upto + a.n)) OVER (
+        PARTITION BY a.p ORDER BY b.p ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS least
+    FROM summed a JOIN summed b ON a.p <= b.p)
+SELECT p AS fraud_probability, CAST(n AS BIGINT) AS rows, CAST(k AS BIGINT) AS frauds, CAST(max(least) AS DOUBLE) AS calibrated
+FROM means GROUP BY p, n, k
+"""
+
 LOG_LOSS_SQL = _SCORED + """
 SELECT CAST(count(*) AS BIGINT) AS rows,
        avg(CASE WHEN y = 1 THEN -ln(greatest(least(p, 1 - 1e-15), 1e-15))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import random
 
 import pytest
@@ -13,7 +14,8 @@ from cardwatch.operators import model as M
 from cardwatch.operators.messages import latest_per_transaction
 from cardwatch.operators.scaling import fit_scaler, standardize
 from cardwatch.plans import feed, retraining, training
-from cardwatch.schema import CARD_TXN_SCHEMA, COMPONENTS, FEATURES, LABEL, PREDICTION_SCHEMA, TRAINING_PARAMS
+from cardwatch.schema import CARD_TXN_SCHEMA, COMPONENTS, FEATURES, LABEL, MESSAGE_SCHEMA, PREDICTION_SCHEMA, TRAINING_PARAMS
+from cardwatch.streaming import hourly
 
 SMALL = {**TRAINING_PARAMS, "n_estimators": 3, "max_depth": 3}
 
@@ -76,6 +78,32 @@ def test_backfill_adds_missing_predictions_once(spark, pipeline, tmp_path):
         assert len({r["processed_at"] for r in rows}) == 1
 
 
+def test_hours_are_exact_after_late_messages_and_a_restart(spark, pipeline, tmp_path):
+    start = dt.datetime(2026, 3, 1, 10, tzinfo=dt.timezone.utc)
+    source, output = tmp_path / "log", str(tmp_path / "output")
+
+    def send(messages: list[tuple]) -> dict:
+        """Append made-up messages (id, hour or other send time, feature value, label), received at 10:30, and read the hours."""
+        rows = []
+        for k, (name, sent, value, label) in enumerate(messages):
+            sent = start.timestamp() + 3600 * sent + 5 if isinstance(sent, int) else sent
+            body = {**dict.fromkeys(FEATURES, value), LABEL: label, "transaction_id": name, "timestamp": sent}
+            rows.append({"value": json.dumps(body).encode(), "timestamp": start + dt.timedelta(minutes=30), "partition": 0, "offset": k})
+        spark.createDataFrame([tuple(r.get(f.name) for f in MESSAGE_SCHEMA) for r in rows], MESSAGE_SCHEMA).write.mode("append").parquet(str(source))
+        for _ in range(2):  # the second run finds nothing new
+            hourly.start_hourly_monitor(
+                spark, {"path": str(source), "max_files": 1}, pipeline, output, str(tmp_path / "checkpoint"), {"availableNow": True}
+            ).awaitTermination()
+        found = hourly.read_hours(spark, output).withColumn("hour", F.unix_seconds("hour")).collect()
+        return {(r["hour"] - int(start.timestamp())) // 3600: tuple(r[1:]) for r in found}
+
+    # Features of 3 look like fraud to the model, those of -1 do not.
+    first = send([("a", 0, -1.0, 0), ("a", 0, -1.0, 0), ("b", 0, 3.0, 1), ("c", 2, -1.0, 1), ("d", None, -1.0, None), ("e", 1e300, 3.0, 0)])
+    assert first == {0: (5, 4, 2, 1, 0), 2: (1, 1, 0, 1, 1)}
+    later = send([("a", 0, -1.0, 1), ("f", 0, 3.0, 1), ("bad", 0, "text", 1), (None, 1, 3.0, 1), ("c", -1, -1.0, 0)])
+    assert later == {-1: (1, 1, 0, 0, 0), 0: (7, 5, 3, 3, 1), 2: (1, 1, 0, 1, 1)}
+
+
 def test_models_follow_the_tables_contents(spark, tables, history, tmp_path):
     run = training.trained_run(spark, tables, SMALL)
     copy = str(tmp_path / "copy")

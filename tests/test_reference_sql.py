@@ -38,6 +38,7 @@ CASES = {
     "f1_score": (stored.f1_score, stored.F1_SCORE_SQL),
     "roc_auc": (stored.roc_auc, stored.ROC_AUC_SQL),
     "precision_recall_curve": (stored.precision_recall_curve, stored.PRECISION_RECALL_CURVE_SQL),
+    "calibrate_probabilities": (stored.calibrate_probabilities, stored.CALIBRATE_PROBABILITIES_SQL),
     "log_loss": (stored.log_loss, stored.LOG_LOSS_SQL),
     "model_run_history": (stored.model_run_history, stored.MODEL_RUN_HISTORY_SQL),
     "best_model_run": (stored.best_model_run, stored.BEST_MODEL_RUN_SQL),
