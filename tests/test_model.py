@@ -12,6 +12,7 @@ import os
 import random
 import re
 import tempfile
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -62,6 +63,17 @@ def _probs(df, key="row_id"):
     return {r[key]: r[M.PROB] for r in df.collect()}
 
 
+def test_trees_are_fitted_on_evenly_dealt_rows(spark, monkeypatch):
+    given = []
+    monkeypatch.setattr(M, "classifier", lambda *_, **__: SimpleNamespace(fit=given.append))
+    many, few = spark.range(0, 90000, 1, 1), spark.range(90000, 100000, 1, 5)
+    M.fit_classifier(many.unionByName(few).select(*[F.col("id").cast("double").alias(c) for c in FEATURES], (F.col("id") % 2).alias(LABEL)))
+    parts = [r["count"] for r in given[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(parts) == 100000
+    assert len(parts) == spark.sparkContext.defaultParallelism
+    assert max(parts) < 1.01 * min(parts)
+
+
 def test_reloaded_pipeline_scores_the_same(raw, fitted):
     _, pipeline, path, _ = fitted
     before = _probs(M.score(pipeline, raw, ["row_id"]))
