@@ -70,7 +70,8 @@ def retrain(spark: SparkSession, tables_dir: str, messages: DataFrame, params: d
     started = dt.datetime.now(dt.timezone.utc)
     current = trained_run(spark, tables_dir, params, seed)
     history = prepare(spark, tables_dir, seed)
-    dealt = stratified_split(labelled_messages(messages), seed).checkpoint()
+    # Several steps read the messages, which take long to decode.
+    dealt = stratified_split(labelled_messages(messages.checkpoint()), seed).checkpoint()
     learned = history.train.unionByName(dealt.where("split = 'train'").drop("split"))
     fitted = M.fit_classifier(smote(learned, seed=seed).checkpoint(), params)
     run_id = uuid.uuid4().hex

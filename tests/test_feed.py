@@ -137,3 +137,16 @@ def test_retraining_compares_on_unseen_messages_and_promotes(spark, tables):
     assert found["retrained"]["recall"] > 0.9 > found["current"]["recall"]
     assert found["retrained"]["promoted"] and not found["current"]["promoted"]
     assert PipelineModel.load(retraining.promoted_model(spark)).stages
+
+
+def test_retraining_reads_each_message_once(spark, tables):
+    rows = [(f"txn_{i}", i % 60, i % 3, i, float(i % 4 == 0)) for i in range(200)]
+    sent, read = _sent(spark, rows), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    retraining.retrain(spark, tables, sent.mapInArrow(count, sent.schema), SMALL)
+    assert read.value == len(rows)
