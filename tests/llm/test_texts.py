@@ -76,6 +76,24 @@ def test_random_texts_encode_like_the_library(tokenizer_file):
         assert own.decode(np.array(ids, "<u4").tobytes()) == library.decode(ids, skip_special_tokens=False)
 
 
+def test_new_words_are_merged_together(tokenizer_file, monkeypatch):
+    library, own, rng = Tokenizer.from_file(tokenizer_file), bpe.Tokenizer(tokenizer_file), random.Random(13)
+    monkeypatch.setattr(bpe, "TOGETHER", 2000)
+    monkeypatch.setattr(bpe, "REMEMBERED", 300)
+    # Invented words of 1 to 40 characters, some with a special token or other white space between them.
+    made = ["".join(rng.choices("aaeinrst\u00e9\u4e2d.,1", k=rng.randint(1, 40))) for _ in range(1500)]
+    found = [rng.choices([*made, "<|endoftext|>", "\u00a0", "<", ""], k=rng.randint(0, 30)) for _ in range(400)]
+    found = [" ".join(t) for t in found]
+    one_by_one = []
+    monkeypatch.setattr(own, "merge", lambda word: one_by_one.append(word) or bpe.Tokenizer.merge(own, word))
+    got = [np.frombuffer(ids, "<u4").tolist() for ids in own.encode_all(found)]
+    assert got == [library.encode(t, add_special_tokens=False).ids for t in found]
+    plain_texts = ["".join(rng.choices("xyz", k=9)) for _ in range(50)]
+    one_by_one.clear()
+    assert list(own.encode_all(plain_texts)) == [own.encode(t) for t in plain_texts]
+    assert not one_by_one
+
+
 def test_token_files_give_back_every_document(docs, tokenizer_file):
     folder = tempfile.mkdtemp(prefix="token-files-")
     index = token_files.write_sequences(docs, folder, tokenizer_file, length=64, batch_rows=4)
